@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from meterflow import contract as C
 from meterflow.operators import transforms as T
@@ -76,7 +77,7 @@ def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
     lake = _fresh_lake(spark)
     months = [r.batch_month for r in pipeline.accepted_batches().select("batch_month").collect()]
     lake.replace_months(T.quarantine_rows(pipeline.bronze(months)), C.SILVER_QUARANTINE, months)
-    schema = T.BRONZE_SCHEMA.add("reasons", "array<string>")
+    schema = StructType(T.BRONZE_SCHEMA.fields + [StructField("reasons", ArrayType(StringType()))])
     cols = [f.name for f in schema.fields]
     return lake.read(C.SILVER_QUARANTINE, schema).select(*cols)
 
@@ -215,3 +216,12 @@ def layer_sql(
     _, lake, _ = _build(spark, root)
     register_layers(lake)
     return spark.sql(text, args=args or {"table": "gold.bi_source", "since": "2022_01"})
+
+
+def incremental_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Pick up landed files as a stream, gate and load each; report per file."""
+    from meterflow.streaming.files import ingest_files, ingest_log
+
+    lake = _fresh_lake(spark)
+    ingest_files(spark, root, lake.warehouse)
+    return ingest_log(lake)
