@@ -443,3 +443,30 @@ def feature_drift(gold: DataFrame, threshold: float = 0.2) -> DataFrame:
 def month_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Population stability index of distance, fare, duration and hour between months."""
     return feature_drift(_gold(spark, root))
+
+
+def zone_flow_rank_of(gold: DataFrame) -> DataFrame:
+    """Damped random-walk rank of zones in the trip flow graph, with trip degrees."""
+    from meterflow.operators.graph import pagerank
+
+    edges = gold.groupBy(
+        F.col("pickup_locationid").alias("src"), F.col("dropoff_locationid").alias("dst")
+    ).agg(F.count(F.lit(1)).alias("weight"))
+    ranks = pagerank(edges)
+    out_trips = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_trips"))
+    in_trips = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_trips"))
+    return (
+        ranks.join(out_trips, "node", "left")
+        .join(in_trips, "node", "left")
+        .select(
+            F.col("node").alias("zone_id"),
+            "rank",
+            F.coalesce("out_trips", F.lit(0)).cast("long").alias("out_trips"),
+            F.coalesce("in_trips", F.lit(0)).cast("long").alias("in_trips"),
+        )
+    )
+
+
+def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Zones ranked by damped random-walk centrality over all loaded trips."""
+    return zone_flow_rank_of(_gold(spark, root))

@@ -90,3 +90,26 @@ def stream_late_messages(spark: SparkSession, root: str) -> DataFrame:
 def stream_zone_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Pickup activity sessions per zone (gaps under 30 minutes join a session)."""
     return S.zone_sessions(S.stored_trips(_ingest(spark, root)))
+
+
+def stream_trip_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score each streamed trip with the stored tip-rate model, once per trip."""
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from meterflow.plans.models import split_months, train_tip_rate_model, trip_features
+    from meterflow.plans.pipeline import TripPipeline
+
+    lake = _ingest(spark, root)
+    gold = TripPipeline.read(spark, root).gold_bi()
+    train_months, _ = split_months(gold)
+    path = f"{lake.warehouse}/models/tip_rate"
+    train_tip_rate_model(gold, train_months).write().overwrite().save(path)
+    model = PipelineModel.load(path)
+    trips = S.trip_stream(lake).where(F.col("total_amount").isNotNull())
+    scored = model.transform(trip_features(trips)).select(
+        "trip_key", F.col("prediction").alias("predicted_tip_rate")
+    )
+    S.run_append(lake, scored, "trip_scores")
+    schema = StructType([StructField("trip_key", S.StringType()), StructField("predicted_tip_rate", DoubleType())])
+    return lake.read("trip_scores", schema).drop("batch_id")
