@@ -470,3 +470,18 @@ def zone_flow_rank_of(gold: DataFrame) -> DataFrame:
 def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     """Zones ranked by damped random-walk centrality over all loaded trips."""
     return zone_flow_rank_of(_gold(spark, root))
+
+
+def stratified_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Bernoulli sample: every row (each repeat too) kept independently with ``fraction``.
+
+    The same rate applies in every (batch_month, vendorid) stratum, so each
+    stratum's sample size concentrates around n * fraction. With the same
+    seed and the same input files the same rows are drawn.
+    """
+    return silver.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def stratified_trip_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Reproducible 1% sample of silver trips at the same rate in every month and vendor."""
+    return stratified_sample(TripPipeline.read(spark, root).silver(), fraction, seed)
