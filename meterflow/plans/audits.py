@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow import contract as C
 from meterflow.functions.columns import month_start, seconds_between
 from meterflow.operators import transforms as T
-from meterflow.plans.pipeline import TripPipeline
+from meterflow.plans.pipeline import LAYER_SQL_CTES, TripPipeline
 from meterflow.sources.landing import Landing
 
 # ---------------------------------------------------------------------------
@@ -150,3 +150,76 @@ def fare_mismatches(silver: DataFrame, tolerance: float = 0.005) -> DataFrame:
 def fare_component_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Silver trips whose total differs from the sum of its components by over half a cent."""
     return fare_mismatches(TripPipeline.read(spark, root).silver())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views trip_records and landing_files.
+
+_TRIP_COLUMN_LIST = ", ".join(C.TRIP_COLUMNS)
+_BRONZE_COLUMN_LIST = ", ".join(T.BRONZE_SCHEMA.fieldNames())
+
+SILVER_DROP_REASONS_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """
+SELECT batch_month, count(*) AS bronze_rows,
+       count(*) FILTER (WHERE ok_sentinel AND ok_zone AND ok_passengers AND ok_amounts) AS silver_rows,
+       count(*) FILTER (WHERE NOT (ok_sentinel AND ok_zone AND ok_passengers AND ok_amounts)) AS dropped_rows,
+       count(*) FILTER (WHERE NOT ok_sentinel) AS sentinel_rows,
+       count(*) FILTER (WHERE NOT ok_zone) AS zone_range_rows,
+       count(*) FILTER (WHERE NOT ok_passengers) AS passenger_count_rows,
+       count(*) FILTER (WHERE NOT ok_amounts) AS negative_amount_rows
+FROM silver_flags GROUP BY batch_month"""
+)
+VENDOR_QUALITY_SCORE_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """
+SELECT batch_month, vendorid, count(*) AS bronze_rows,
+       count(*) FILTER (WHERE ok_sentinel AND ok_zone AND ok_passengers AND ok_amounts) AS silver_rows,
+       1 - count(*) FILTER (WHERE ok_sentinel AND ok_zone AND ok_passengers AND ok_amounts) / count(*) AS drop_share
+FROM silver_flags GROUP BY batch_month, vendorid"""
+)
+DUPLICATE_TRIP_GROUPS_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + f"""
+SELECT {_BRONZE_COLUMN_LIST}, count(*) AS copies FROM bronze GROUP BY ALL HAVING count(*) > 1"""
+)
+TRIP_TIME_ANOMALIES_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """
+SELECT batch_month, count(*) AS silver_rows,
+       count(*) FILTER (WHERE strftime(pickup_datetime, '%Y_%m') <> batch_month) AS outside_month_rows,
+       count(*) FILTER (WHERE date_sub('second', pickup_datetime, dropoff_datetime) = 0) AS zero_duration_rows,
+       count(*) FILTER (WHERE date_sub('second', pickup_datetime, dropoff_datetime) < 0) AS negative_duration_rows,
+       count(*) FILTER (WHERE date_sub('second', pickup_datetime, dropoff_datetime) > 43200) AS long_duration_rows
+FROM silver GROUP BY batch_month"""
+)
+FARE_COMPONENT_MISMATCH_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """,
+expected AS (
+    SELECT *, fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge
+              + congestion_surcharge + coalesce(CAST(ehail_fee AS DOUBLE), 0.0) AS expected_total
+    FROM silver
+)
+SELECT *, total_amount - expected_total AS difference FROM expected
+WHERE abs(total_amount - expected_total) > 0.005"""
+)
+MONTH_RELOAD_DIFF_SQL = f"""
+WITH files AS (
+    SELECT file_id, row_number() OVER (ORDER BY landed_at DESC, file_id DESC) AS age
+    FROM landing_files WHERE file_month = '2022-05'
+),
+diff AS (
+    SELECT {_TRIP_COLUMN_LIST},
+           count(*) FILTER (WHERE f.age = 1) - count(*) FILTER (WHERE f.age = 2) AS d
+    FROM trip_records t JOIN files f USING (file_id)
+    WHERE f.age <= 2 AND (SELECT count(*) FROM files) >= 2
+    GROUP BY ALL
+)
+SELECT {_TRIP_COLUMN_LIST}, CASE WHEN d > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(d) AS BIGINT) AS copies
+FROM diff WHERE d <> 0"""

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from meterflow import contract as C
 from meterflow.operators import transforms as T
 from meterflow.plans.loads import latest_landed_month, layer_counts, load_months, write_layers
-from meterflow.plans.pipeline import TripPipeline
+from meterflow.plans.pipeline import LAYER_SQL_CTES, TripPipeline
 from meterflow.session import fresh_dir
 from meterflow.sources import staging as S
 from meterflow.sources.lake import Lake
@@ -225,3 +225,86 @@ def incremental_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     lake = _fresh_lake(spark)
     ingest_files(spark, root, lake.warehouse)
     return ingest_log(lake)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views trip_records and landing_files.
+
+BRONZE_ACCUMULATE_SQL = "WITH " + LAYER_SQL_CTES + "\nSELECT * FROM bronze"
+SILVER_CLEANED_SQL = "WITH " + LAYER_SQL_CTES + "\nSELECT * FROM silver"
+GOLD_AI_SOURCE_SQL = SILVER_CLEANED_SQL
+GOLD_BI_SOURCE_SQL = "WITH " + LAYER_SQL_CTES + "\nSELECT * FROM gold_bi"
+GOLD_BI_CORRECTED_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """
+SELECT * EXCLUDE (trip_duration, avg_speed, tip_rate),
+       -trip_duration AS trip_duration,
+       CASE WHEN trip_duration <> 0 THEN trip_distance * 3600.0 / -trip_duration END AS avg_speed,
+       tip_rate
+FROM gold_bi"""
+)
+SILVER_QUARANTINE_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """
+SELECT * EXCLUDE (ok_sentinel, ok_zone, ok_passengers, ok_amounts),
+       list_sort(list_concat(
+           CASE WHEN ok_sentinel THEN CAST([] AS VARCHAR[]) ELSE ['sentinel'] END,
+           CASE WHEN ok_zone THEN CAST([] AS VARCHAR[]) ELSE ['zone_range'] END,
+           CASE WHEN ok_passengers THEN CAST([] AS VARCHAR[]) ELSE ['passenger_count'] END,
+           CASE WHEN ok_amounts THEN CAST([] AS VARCHAR[]) ELSE ['negative_amount'] END)) AS reasons
+FROM silver_flags WHERE NOT (ok_sentinel AND ok_zone AND ok_passengers AND ok_amounts)"""
+)
+MONTH_AVAILABILITY_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """,
+months AS (
+    SELECT strftime(m, '%Y-%m') AS file_month
+    FROM generate_series(DATE '2022-01-01', DATE '2023-06-01', INTERVAL 1 MONTH) AS g(m)
+)
+SELECT replace(m.file_month, '-', '_') AS batch_month,
+       CAST(coalesce(c.files_landed, 0) AS BIGINT) AS files_landed,
+       c.file_id,
+       CAST(coalesce(f.raw_rows, 0) AS BIGINT) AS raw_rows,
+       CASE WHEN c.file_id IS NULL THEN 'missing' ELSE 'available' END AS status
+FROM months m LEFT JOIN current_files c USING (file_month) LEFT JOIN file_counts f USING (file_id)"""
+)
+BACKFILL_MONTHS_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """,
+months AS (
+    SELECT strftime(m, '%Y-%m') AS file_month
+    FROM generate_series(DATE '2022-01-01', DATE '2023-06-01', INTERVAL 1 MONTH) AS g(m)
+),
+counts AS (
+    SELECT b.batch_month, count(*) AS bronze_rows,
+           count(*) FILTER (WHERE ok_sentinel AND ok_zone AND ok_passengers AND ok_amounts) AS silver_rows
+    FROM silver_flags b GROUP BY b.batch_month
+)
+SELECT replace(m.file_month, '-', '_') AS batch_month, c.file_id,
+       CASE WHEN c.file_id IS NULL THEN 'missing' WHEN v.status = 'accepted' THEN 'loaded' ELSE 'rejected' END AS status,
+       CAST(coalesce(f.raw_rows, 0) AS BIGINT) AS raw_rows,
+       CAST(coalesce(k.bronze_rows, 0) AS BIGINT) AS bronze_rows,
+       CAST(coalesce(k.silver_rows, 0) AS BIGINT) AS silver_rows,
+       CAST(coalesce(k.silver_rows, 0) AS BIGINT) AS gold_rows
+FROM months m LEFT JOIN current_files c USING (file_month) LEFT JOIN verdicts v USING (file_id)
+     LEFT JOIN file_counts f USING (file_id) LEFT JOIN counts k ON k.batch_month = replace(m.file_month, '-', '_')"""
+)
+LAYER_RECONCILIATION_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + """,
+counts AS (
+    SELECT batch_month, count(*) AS bronze_rows,
+           count(*) FILTER (WHERE ok_sentinel AND ok_zone AND ok_passengers AND ok_amounts) AS silver_rows
+    FROM silver_flags GROUP BY batch_month
+)
+SELECT a.batch_month, CAST(f.raw_rows AS BIGINT) AS raw_rows, CAST(coalesce(k.bronze_rows, 0) AS BIGINT) AS bronze_rows,
+       CAST(coalesce(k.silver_rows, 0) AS BIGINT) AS silver_rows, CAST(coalesce(k.silver_rows, 0) AS BIGINT) AS gold_ai_rows,
+       CAST(coalesce(k.silver_rows, 0) AS BIGINT) AS gold_bi_rows,
+       f.raw_rows = coalesce(k.bronze_rows, 0) AS consistent
+FROM accepted_batches a JOIN file_counts f USING (file_id) LEFT JOIN counts k USING (batch_month)"""
+)

@@ -102,3 +102,150 @@ class TripPipeline:
         label = C.batch_month_label(month)
         rows = self.accepted_rows([label])
         return T.stage_rows(rows).select(*C.TRIP_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the gate and the layers, over views named
+# trip_records and landing_files. Tests run it to check the DataFrame plans;
+# the query-specific statements in the other plan modules build on it.
+
+
+def _sql_list(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _missing_sql(column: str) -> str:
+    floating = column not in ("VendorID", "PULocationID", "DOLocationID", *C.TIMESTAMP_COLUMNS)
+    return f"{column} IS NULL OR isnan({column})" if floating else f"{column} IS NULL"
+
+
+def _fill_sql(column: str) -> str:
+    return f"CASE WHEN {column} IS NULL OR isnan({column}) THEN -999 ELSE {column} END"
+
+
+_BAD_TYPE_SQL = (
+    f"(name IN ({_sql_list(C.NUMERIC_COLUMNS)}) AND NOT (type IN ({_sql_list(C.NUMERIC_PHYSICAL_TYPES)})"
+    f" OR (name IN ({_sql_list(C.NULLABLE_COLUMNS)}) AND type = 'null')))"
+    f" OR (name IN ({_sql_list(C.TIMESTAMP_COLUMNS)}) AND type <> 'timestamp[us]')"
+    f" OR (name = 'store_and_fwd_flag' AND type NOT IN ('string', 'large_string', 'null'))"
+)
+
+GATE_CHECKS_SQL_CTES = f"""
+file_counts AS (
+    SELECT file_id,
+           count(*) AS raw_rows,
+           count(*) FILTER (WHERE {' OR '.join(_missing_sql(c) for c in C.REQUIRED_COLUMNS)}) AS null_rows,
+           count(*) FILTER (WHERE passenger_count < 0) AS neg_passengers,
+           count(*) FILTER (WHERE trip_distance < 0) AS neg_distance,
+           count(*) FILTER (WHERE microsecond(lpep_pickup_datetime) % 1000000 <> 0) AS frac_pickup,
+           count(*) FILTER (WHERE microsecond(lpep_dropoff_datetime) % 1000000 <> 0) AS frac_dropoff
+    FROM trip_records GROUP BY file_id
+),
+manifest_columns AS (
+    SELECT file_id, unnest(column_names) AS name, unnest(column_types) AS type FROM landing_files
+),
+type_checks AS (
+    SELECT file_id, count(*) FILTER (WHERE {_BAD_TYPE_SQL}) AS bad_types FROM manifest_columns GROUP BY file_id
+),
+file_checks AS (
+    SELECT l.file_id,
+           replace(l.file_month, '-', '_') AS batch_month,
+           CAST(coalesce(f.raw_rows, 0) AS BIGINT) AS raw_rows,
+           len(l.column_names) = {len(C.TRIP_COLUMNS)}
+               AND list_sort(l.column_names) = list_sort([{_sql_list(C.TRIP_COLUMNS)}]) AS columns_ok,
+           coalesce(t.bad_types, 0) = 0 AS types_ok,
+           coalesce(f.null_rows, 0) = 0 AS not_null_ok,
+           coalesce(f.neg_passengers, 0) = 0 AS passengers_ok,
+           coalesce(f.neg_distance, 0) = 0 AS distance_ok,
+           coalesce(f.frac_pickup, 0) = 0 AS pickup_ok,
+           coalesce(f.frac_dropoff, 0) = 0 AS dropoff_ok
+    FROM landing_files l LEFT JOIN file_counts f USING (file_id) LEFT JOIN type_checks t USING (file_id)
+),
+check_rows AS (
+    SELECT file_id, batch_month, 'contract' AS stage, 'columns' AS check_name, columns_ok AS success FROM file_checks
+    UNION ALL SELECT file_id, batch_month, 'contract', 'types', types_ok FROM file_checks
+    UNION ALL SELECT file_id, batch_month, 'contract', 'not_null', not_null_ok FROM file_checks
+    UNION ALL SELECT file_id, batch_month, 'suite', 'non_negative_passenger_count', passengers_ok FROM file_checks
+        WHERE columns_ok AND types_ok AND not_null_ok
+    UNION ALL SELECT file_id, batch_month, 'suite', 'non_negative_trip_distance', distance_ok FROM file_checks
+        WHERE columns_ok AND types_ok AND not_null_ok
+    UNION ALL SELECT file_id, batch_month, 'suite', 'datetime_format_pickup', pickup_ok FROM file_checks
+        WHERE columns_ok AND types_ok AND not_null_ok
+    UNION ALL SELECT file_id, batch_month, 'suite', 'datetime_format_dropoff', dropoff_ok FROM file_checks
+        WHERE columns_ok AND types_ok AND not_null_ok
+),
+verdicts AS (
+    SELECT file_id, batch_month,
+           CASE WHEN count(*) FILTER (WHERE NOT success) = 0 THEN 'accepted' ELSE 'rejected' END AS status,
+           coalesce(list(check_name ORDER BY check_name) FILTER (WHERE NOT success), CAST([] AS VARCHAR[])) AS failed
+    FROM check_rows GROUP BY file_id, batch_month
+)"""
+
+LAYER_SQL_CTES = (
+    GATE_CHECKS_SQL_CTES
+    + f""",
+current_files AS (
+    SELECT file_month, file_id, files_landed FROM (
+        SELECT file_month, file_id, count(*) OVER (PARTITION BY file_month) AS files_landed,
+               row_number() OVER (PARTITION BY file_month ORDER BY landed_at DESC, file_id DESC) AS rn
+        FROM landing_files) WHERE rn = 1
+),
+accepted_batches AS (
+    SELECT c.file_id, v.batch_month FROM current_files c JOIN verdicts v USING (file_id) WHERE v.status = 'accepted'
+),
+bronze AS (
+    SELECT CAST(round(VendorID) AS BIGINT) AS vendorid,
+           CAST(round({_fill_sql('RatecodeID')}) AS BIGINT) AS ratecodeid,
+           CAST(round(PULocationID) AS BIGINT) AS pickup_locationid,
+           CAST(round(DOLocationID) AS BIGINT) AS dropoff_locationid,
+           lpep_pickup_datetime AS pickup_datetime,
+           lpep_dropoff_datetime AS dropoff_datetime,
+           coalesce(store_and_fwd_flag, '-999') AS store_and_fwd_flag,
+           CAST(round({_fill_sql('passenger_count')}) AS BIGINT) AS passenger_count,
+           trip_distance,
+           CAST(round({_fill_sql('trip_type')}) AS BIGINT) AS trip_type,
+           fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+           CAST(round(CASE WHEN isnan(ehail_fee) THEN NULL ELSE ehail_fee END) AS BIGINT) AS ehail_fee,
+           improvement_surcharge, total_amount,
+           CAST(round({_fill_sql('payment_type')}) AS BIGINT) AS payment_type,
+           CAST({_fill_sql('congestion_surcharge')} AS DOUBLE) AS congestion_surcharge,
+           a.batch_month
+    FROM trip_records r JOIN accepted_batches a USING (file_id)
+),
+silver_flags AS (
+    SELECT *,
+           coalesce(ratecodeid <> -999 AND passenger_count <> -999 AND payment_type <> -999 AND trip_type <> -999
+                    AND congestion_surcharge <> -999 AND store_and_fwd_flag <> '-999', false) AS ok_sentinel,
+           coalesce(pickup_locationid BETWEEN {C.ZONE_MIN} AND {C.ZONE_MAX}
+                    AND dropoff_locationid BETWEEN {C.ZONE_MIN} AND {C.ZONE_MAX}, false) AS ok_zone,
+           coalesce(passenger_count > 0, false) AS ok_passengers,
+           coalesce({' AND '.join(f'{c} >= 0 AND NOT isnan({c})' for c in ['trip_distance', 'fare_amount', 'total_amount', 'mta_tax', 'tip_amount', 'tolls_amount'])}, false) AS ok_amounts
+    FROM bronze
+),
+silver AS (
+    SELECT * EXCLUDE (ok_sentinel, ok_zone, ok_passengers, ok_amounts) FROM silver_flags
+    WHERE ok_sentinel AND ok_zone AND ok_passengers AND ok_amounts
+),
+gold_base AS (
+    SELECT *,
+           CAST(year(dropoff_datetime) AS BIGINT) AS dropoff_year,
+           CAST(month(dropoff_datetime) AS BIGINT) AS dropoff_month,
+           CAST(day(dropoff_datetime) AS BIGINT) AS dropoff_day,
+           CAST(year(pickup_datetime) AS BIGINT) AS pickup_year,
+           CAST(month(pickup_datetime) AS BIGINT) AS pickup_month,
+           CAST(day(pickup_datetime) AS BIGINT) AS pickup_day,
+           CAST(date_sub('second', dropoff_datetime, pickup_datetime) AS BIGINT) AS trip_duration,
+           CASE WHEN total_amount = 0 THEN 0.0
+                ELSE round(tip_amount * 100.0 / total_amount * 100.0) / 100.0 END AS tip_rate
+    FROM silver
+),
+gold_bi AS (
+    SELECT * EXCLUDE (tip_rate),
+           CASE WHEN trip_duration <> 0 THEN trip_distance * 3600.0 / trip_duration
+                WHEN trip_distance = 0 THEN 'nan'::DOUBLE
+                WHEN trip_distance > 0 THEN 'inf'::DOUBLE
+                ELSE '-inf'::DOUBLE END AS avg_speed,
+           tip_rate
+    FROM gold_base
+)"""
+)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.columns import month_start, seconds_between
 from meterflow.operators.ranking import rank_within, top_n_per_group
 from meterflow.operators.stats import bin_index, exact_percentiles, psi_term, trailing_sum_by_day
-from meterflow.plans.pipeline import TripPipeline
+from meterflow.plans.pipeline import LAYER_SQL_CTES, TripPipeline
 from meterflow.session import bounded_broadcast, read_table
 
 # ---------------------------------------------------------------------------
@@ -485,3 +485,129 @@ def stratified_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42)
 def stratified_trip_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Reproducible 1% sample of silver trips at the same rate in every month and vendor."""
     return stratified_sample(TripPipeline.read(spark, root).silver(), fraction, seed)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views trip_records, landing_files, zones.
+
+
+def _over_gold(body: str) -> str:
+    """Prefix the layer CTEs; ``body`` is a SELECT or further CTEs then a SELECT."""
+    joiner = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
+    return "WITH " + LAYER_SQL_CTES + joiner + body
+
+
+_DURATION_SQL = "date_sub('second', pickup_datetime, dropoff_datetime)"
+
+MONTHLY_TRIP_SUMMARY_SQL = _over_gold(
+    """SELECT batch_month, count(*) AS trips, CAST(sum(passenger_count) AS BIGINT) AS passengers,
+       sum(trip_distance) AS total_distance, sum(fare_amount) AS total_fare, sum(tip_amount) AS total_tips,
+       sum(total_amount) AS total_revenue, avg(tip_rate) AS avg_tip_rate, avg(-trip_duration) AS avg_duration_seconds
+FROM gold_bi GROUP BY batch_month"""
+)
+SPEED_CLASS_COUNTS_SQL = _over_gold(
+    """c AS (
+    SELECT batch_month, CASE WHEN isnan(avg_speed) THEN 'nan'
+        WHEN avg_speed = 'inf'::DOUBLE THEN 'positive_infinity'
+        WHEN avg_speed = '-inf'::DOUBLE THEN 'negative_infinity'
+        WHEN avg_speed > 0 THEN 'positive' WHEN avg_speed < 0 THEN 'negative' ELSE 'zero' END AS speed_class
+    FROM gold_bi)
+SELECT batch_month, speed_class, count(*) AS trips FROM c GROUP BY ALL"""
+)
+PAYMENT_MIX_BY_MONTH_SQL = _over_gold(
+    """SELECT batch_month,
+       count(*) FILTER (WHERE payment_type = 1) AS card_trips,
+       count(*) FILTER (WHERE payment_type = 2) AS cash_trips,
+       count(*) FILTER (WHERE payment_type = 3) AS no_charge_trips,
+       count(*) FILTER (WHERE payment_type = 4) AS dispute_trips,
+       count(*) FILTER (WHERE payment_type = 5) AS unknown_trips,
+       count(*) FILTER (WHERE payment_type IS NULL OR payment_type NOT IN (1, 2, 3, 4, 5)) AS other_trips,
+       count(*) FILTER (WHERE payment_type = 1) / count(*) AS card_share
+FROM gold_bi GROUP BY batch_month"""
+)
+VENDOR_MONTHLY_SHARE_SQL = _over_gold(
+    """c AS (SELECT batch_month, vendorid, count(*) AS trips FROM gold_bi GROUP BY ALL)
+SELECT batch_month, vendorid, trips, trips / sum(trips) OVER (PARTITION BY batch_month) AS share FROM c"""
+)
+FARE_PER_MILE_BY_RATECODE_SQL = _over_gold(
+    """c AS (SELECT batch_month, ratecodeid, count(*) AS trips, sum(fare_amount) AS total_fare,
+                  sum(trip_distance) AS total_distance FROM gold_bi GROUP BY ALL)
+SELECT *, CASE WHEN total_distance <> 0 THEN total_fare / total_distance END AS fare_per_mile FROM c"""
+)
+TIP_RATE_BY_PAYMENT_SQL = _over_gold(
+    """SELECT payment_type, count(*) AS trips, count(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
+       avg(tip_rate) AS avg_tip_rate, max(tip_rate) AS max_tip_rate
+FROM gold_bi GROUP BY payment_type"""
+)
+ZONE_PICKUP_SUMMARY_SQL = _over_gold(
+    """c AS (SELECT batch_month, pickup_locationid AS zone_id, count(*) AS trips, sum(total_amount) AS revenue,
+                  avg(trip_distance) AS avg_distance FROM gold_bi GROUP BY ALL)
+SELECT c.batch_month, c.zone_id, z.borough, z.zone_name, c.trips, c.revenue, c.avg_distance
+FROM c LEFT JOIN zones z USING (zone_id)"""
+)
+BOROUGH_FLOW_MATRIX_SQL = _over_gold(
+    """SELECT g.batch_month, p.borough AS pickup_borough, d.borough AS dropoff_borough,
+       count(*) AS trips, sum(g.total_amount) AS revenue
+FROM gold_bi g LEFT JOIN zones p ON p.zone_id = g.pickup_locationid LEFT JOIN zones d ON d.zone_id = g.dropoff_locationid
+GROUP BY ALL"""
+)
+TOP_ROUTES_BY_MONTH_SQL = _over_gold(
+    """c AS (SELECT batch_month, pickup_locationid, dropoff_locationid, count(*) AS trips, sum(total_amount) AS revenue
+          FROM gold_bi GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY batch_month
+          ORDER BY trips DESC, pickup_locationid, dropoff_locationid) AS INTEGER) AS rank FROM c)
+SELECT batch_month, rank, pickup_locationid, dropoff_locationid, trips, revenue FROM r WHERE rank <= 10"""
+)
+ZONE_RANK_BY_MONTH_SQL = _over_gold(
+    """c AS (SELECT batch_month, pickup_locationid, count(*) AS trips FROM gold_bi GROUP BY ALL)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY batch_month ORDER BY trips DESC) AS INTEGER) AS zone_rank FROM c"""
+)
+ZONE_MONTH_GROWTH_SQL = _over_gold(
+    """c AS (SELECT pickup_locationid, batch_month, count(*) AS trips FROM gold_bi GROUP BY ALL),
+m AS (SELECT DISTINCT batch_month FROM gold_bi),
+p AS (SELECT c.*, strftime(strptime(c.batch_month || '_01', '%Y_%m_%d') - INTERVAL 1 MONTH, '%Y_%m') AS prev_month FROM c),
+j AS (
+    SELECT p.pickup_locationid, p.batch_month, p.trips,
+           CASE WHEN m.batch_month IS NULL THEN NULL ELSE coalesce(q.trips, 0) END AS prev_trips
+    FROM p LEFT JOIN m ON m.batch_month = p.prev_month
+           LEFT JOIN c q ON q.batch_month = p.prev_month AND q.pickup_locationid = p.pickup_locationid)
+SELECT pickup_locationid, batch_month, trips, CAST(prev_trips AS BIGINT) AS prev_trips,
+       CASE WHEN prev_trips > 0 THEN (trips - prev_trips) / prev_trips END AS growth FROM j"""
+)
+HOURLY_DEMAND_PROFILE_SQL = _over_gold(
+    """SELECT CAST(isodow(pickup_datetime) AS INTEGER) AS day_of_week, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       count(*) AS trips, avg(fare_amount) AS avg_fare, avg(tip_rate) AS avg_tip_rate
+FROM gold_bi GROUP BY ALL"""
+)
+DAILY_REVENUE_ROLLING_SQL = _over_gold(
+    """d AS (SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips, sum(total_amount) AS revenue
+          FROM gold_bi GROUP BY ALL)
+SELECT a.pickup_date, a.trips, a.revenue, sum(b.revenue) AS revenue_7d
+FROM d a JOIN d b ON b.pickup_date BETWEEN a.pickup_date - 6 AND a.pickup_date
+GROUP BY a.pickup_date, a.trips, a.revenue"""
+)
+MONTH_TO_DATE_REVENUE_SQL = _over_gold(
+    """d AS (SELECT batch_month, CAST(pickup_datetime AS DATE) AS pickup_date, sum(total_amount) AS revenue
+          FROM gold_bi GROUP BY ALL)
+SELECT *, sum(revenue) OVER (PARTITION BY batch_month ORDER BY pickup_date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mtd_revenue FROM d"""
+)
+DURATION_PERCENTILES_SQL = _over_gold(
+    f"""SELECT batch_month, count(*) AS trips, min({_DURATION_SQL}) AS min_duration, max({_DURATION_SQL}) AS max_duration,
+       quantile_cont({_DURATION_SQL}, 0.5) AS p50, quantile_cont({_DURATION_SQL}, 0.9) AS p90,
+       quantile_cont({_DURATION_SQL}, 0.99) AS p99
+FROM gold_bi GROUP BY batch_month"""
+)
+REVENUE_CUBE_SQL = _over_gold(
+    """SELECT g.batch_month, z.borough AS pickup_borough, g.payment_type,
+       CAST(grouping(g.batch_month, z.borough, g.payment_type) AS INTEGER) AS grouping_level,
+       count(*) AS trips, sum(g.total_amount) AS revenue
+FROM gold_bi g LEFT JOIN zones z ON z.zone_id = g.pickup_locationid
+GROUP BY CUBE (g.batch_month, z.borough, g.payment_type)"""
+)
+LONG_TRIP_OUTLIERS_SQL = _over_gold(
+    """r AS (SELECT *, CAST(row_number() OVER (PARTITION BY batch_month ORDER BY trip_distance DESC, pickup_datetime,
+          dropoff_datetime, pickup_locationid, dropoff_locationid, fare_amount, total_amount) AS INTEGER) AS position
+          FROM gold_bi)
+SELECT * FROM r WHERE position <= 20"""
+)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterflow import contract as C
 from meterflow.operators import quality as Q
 from meterflow.plans.loads import read_history, record_validation
-from meterflow.plans.pipeline import TripPipeline
+from meterflow.plans.pipeline import _BAD_TYPE_SQL, GATE_CHECKS_SQL_CTES, TripPipeline, _sql_list
 from meterflow.session import fresh_dir
 from meterflow.sources.lake import Lake
 from meterflow.sources.landing import Landing
@@ -107,3 +107,105 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_history(history).select(
         "file_id", "batch_month", "checks_evaluated", "checks_passed", "checks_failed", "success"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views trip_records and landing_files.
+
+
+QUALITY_GATE_SQL = "WITH " + GATE_CHECKS_SQL_CTES + "\nSELECT file_id, batch_month, status, failed FROM verdicts"
+
+VALIDATION_SUMMARY_SQL = (
+    "WITH "
+    + GATE_CHECKS_SQL_CTES
+    + """
+SELECT file_id, batch_month, count(*) AS checks_evaluated,
+       count(*) FILTER (WHERE success) AS checks_passed,
+       count(*) FILTER (WHERE NOT success) AS checks_failed,
+       count(*) FILTER (WHERE NOT success) = 0 AS success
+FROM check_rows GROUP BY file_id, batch_month"""
+)
+
+SCHEMA_CONTRACT_CHECK_SQL = f"""
+WITH contract AS (SELECT unnest([{_sql_list(C.TRIP_COLUMNS)}]) AS name),
+manifest_columns AS (SELECT file_id, unnest(column_names) AS name, unnest(column_types) AS type FROM landing_files),
+missing AS (
+    SELECT l.file_id, list(c.name ORDER BY c.name) AS names
+    FROM landing_files l JOIN contract c ON NOT list_contains(l.column_names, c.name) GROUP BY l.file_id
+),
+extra AS (
+    SELECT file_id, list(DISTINCT name ORDER BY name) AS names FROM manifest_columns
+    WHERE name NOT IN (SELECT name FROM contract) GROUP BY file_id
+),
+bad AS (
+    SELECT file_id, list(DISTINCT name ORDER BY name) AS names FROM manifest_columns WHERE {_BAD_TYPE_SQL} GROUP BY file_id
+)
+SELECT l.file_id, l.file_month,
+       coalesce(m.names, CAST([] AS VARCHAR[])) AS missing_columns,
+       coalesce(e.names, CAST([] AS VARCHAR[])) AS extra_columns,
+       coalesce(b.names, CAST([] AS VARCHAR[])) AS bad_type_columns,
+       m.names IS NULL AND e.names IS NULL AND b.names IS NULL AS passed
+FROM landing_files l LEFT JOIN missing m USING (file_id) LEFT JOIN extra e USING (file_id) LEFT JOIN bad b USING (file_id)
+"""
+
+
+def _per_file_column_sql(columns: list[str], select: str) -> str:
+    """UNION ALL of one per-file aggregate per column; ``select`` uses {c}."""
+    parts = [
+        f"SELECT l.file_id, '{c}' AS column_name, {select.format(c=c)} "
+        f"FROM landing_files l LEFT JOIN trip_records t USING (file_id) GROUP BY l.file_id"
+        for c in columns
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+NOT_NULL_CHECK_SQL = _per_file_column_sql(
+    C.REQUIRED_COLUMNS,
+    "count(t.file_id) AS element_count, "
+    "count(t.file_id) FILTER (WHERE {c} IS NULL OR isnan(CAST({c} AS DOUBLE))) AS missing_count, "
+    "count(t.file_id) FILTER (WHERE {c} IS NULL OR isnan(CAST({c} AS DOUBLE))) = 0 AS success",
+).replace("isnan(CAST(lpep_pickup_datetime AS DOUBLE))", "false").replace(
+    "isnan(CAST(lpep_dropoff_datetime AS DOUBLE))", "false"
+)
+
+_RULE_COUNTS = (
+    "count(t.file_id) AS element_count, "
+    "count(t.file_id) FILTER (WHERE {missing}) AS missing_count, "
+    "count(t.file_id) FILTER (WHERE NOT ({missing}) AND {unexpected}) AS unexpected_count"
+)
+_RULE_RESULT = """
+SELECT file_id, column_name, element_count, missing_count, unexpected_count,
+       CASE WHEN element_count - missing_count > 0
+            THEN unexpected_count * 100.0 / (element_count - missing_count) END AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM ({inner})"""
+
+NON_NEGATIVE_EXPECTATION_SQL = _RULE_RESULT.format(
+    inner="\nUNION ALL ".join(
+        f"SELECT l.file_id, '{c}' AS column_name, "
+        + _RULE_COUNTS.format(missing=f"{c} IS NULL OR isnan({c})", unexpected=f"{c} < 0")
+        + " FROM landing_files l LEFT JOIN trip_records t USING (file_id) GROUP BY l.file_id"
+        for c in ["passenger_count", "trip_distance"]
+    )
+)
+
+DATETIME_FORMAT_EXPECTATION_SQL = _RULE_RESULT.format(
+    inner="\nUNION ALL ".join(
+        f"SELECT l.file_id, '{c}' AS column_name, "
+        + _RULE_COUNTS.format(missing=f"{c} IS NULL", unexpected=f"microsecond({c}) % 1000000 <> 0")
+        + " FROM landing_files l LEFT JOIN trip_records t USING (file_id) GROUP BY l.file_id"
+        for c in C.TIMESTAMP_COLUMNS
+    )
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
+    f"""SELECT l.file_id, '{c}' AS column_name, count(t.file_id) AS row_count,
+       count(t.file_id) FILTER (WHERE t.{c} IS NULL) AS null_count,
+       count(t.file_id) FILTER (WHERE isnan(CAST(t.{c} AS DOUBLE))) AS nan_count,
+       count(t.file_id) FILTER (WHERE NOT isnan(CAST(t.{c} AS DOUBLE)) AND t.{c} < 0) AS negative_count,
+       count(t.file_id) FILTER (WHERE NOT isnan(CAST(t.{c} AS DOUBLE)) AND t.{c} = 0) AS zero_count,
+       min(CAST(t.{c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST(t.{c} AS DOUBLE))) AS min_value,
+       max(CAST(t.{c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST(t.{c} AS DOUBLE))) AS max_value
+FROM landing_files l LEFT JOIN trip_records t USING (file_id) GROUP BY l.file_id"""
+    for c in C.NUMERIC_COLUMNS
+)

@@ -44,9 +44,10 @@ class Lake:
                 raise FileNotFoundError(self.path(table))
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.option("basePath", self.path(table))
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        if schema is None:
+            return reader.parquet(self.path(table))
+        # The partition column comes back last; restore the table's column order.
+        return reader.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
     def _partition_exists(self, table: tuple[str, str], month: str) -> bool:
         jvm = self.spark.sparkContext._jvm
