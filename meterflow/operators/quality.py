@@ -46,9 +46,9 @@ def register_expectation(
 
     ``unexpected`` maps the column to a boolean that is true for a failing
     value; it is only applied to values that are not missing. ``missing``
-    defaults to "null" (``Column.isNull``).
+    defaults to null or NaN (NaN is only checked in floating columns).
     """
-    kind = RuleKind(name, unexpected, missing or (lambda c: c.isNull()))
+    kind = RuleKind(name, unexpected, missing or is_missing)
     _RULES[name] = kind
     return kind
 
