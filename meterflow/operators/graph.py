@@ -10,7 +10,7 @@ change is measured; iteration stops below ``tolerance``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.session import bounded_broadcast, shared_dir
@@ -22,7 +22,7 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_iterations: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
@@ -41,25 +41,22 @@ def pagerank(
         .checkpoint(eager=True)
     )
     n = nodes.count()
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
+    # Ranks sum to 1, so the dangling mass is 1 minus everything that flowed
+    # along edges. Computing it from this step's inflow keeps ONE reference to
+    # the previous ranks per step; the plan grows linearly and is cut by the
+    # periodic checkpoint. The total is a window over the node set only.
+    everything = Window.partitionBy()
+    zeros = nodes.select("node", F.lit(0.0).alias("_in"))
     for step in range(1, max_iterations + 1):
         small = bounded_broadcast(ranks.select(F.col("node").alias("src"), "rank"), n)
-        contrib = trans.join(small, "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("p") * F.col("rank")).alias("_in")
-        )
-        # One-row total of the dangling mass, attached by a constant key.
-        dangling = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"), F.lit(0).alias("_k"))
-        new = (
-            nodes.join(contrib, "node", "left")
-            .withColumn("_k", F.lit(0))
-            .join(F.broadcast(dangling), "_k")
-            .select(
-                "node",
-                "dangling",
-                (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0)) + damping * F.col("_d") / n).alias("rank"),
-            )
-        )
+        # Every node gets a zero row so nodes without inflow keep their place;
+        # one aggregation (one shuffle) yields each node's inflow.
+        inflow = trans.join(small, "src").select(F.col("dst").alias("node"), (F.col("p") * F.col("rank")).alias("_in"))
+        flowed = inflow.unionByName(zeros).groupBy("node").agg(F.sum("_in").alias("_in"))
+        dangling = F.lit(1.0) - F.sum("_in").over(everything)
+        new = flowed.select("node", (F.lit(base) + damping * F.col("_in") + damping * dangling / n).alias("rank"))
         if step % check_every == 0:
             new = new.checkpoint(eager=True)
             change = new.alias("a").join(ranks.alias("b"), "node").agg(
