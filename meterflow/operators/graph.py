@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.session import bounded_broadcast, shared_dir
+from meterflow.session import bounded_broadcast, materialize
 
 
 def pagerank(
@@ -27,19 +27,18 @@ def pagerank(
     check_every: int = 10,
 ) -> DataFrame:
     """Ranks of every node that appears in ``edges``: columns node, rank (sums to 1)."""
-    spark = edges.sparkSession
-    shared_dir(spark)
     e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("_out"))
-    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint(eager=True)
+    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
+    trans = materialize(trans)
     nodes = (
         trans.select(F.col("src").alias("node"))
         .union(trans.select(F.col("dst").alias("node")))
         .distinct()
         .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
         .fillna(True, ["dangling"])
-        .checkpoint(eager=True)
     )
+    nodes = materialize(nodes)
     n = nodes.count()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
@@ -58,7 +57,7 @@ def pagerank(
         dangling = F.lit(1.0) - F.sum("_in").over(everything)
         new = flowed.select("node", (F.lit(base) + damping * F.col("_in") + damping * dangling / n).alias("rank"))
         if step % check_every == 0:
-            new = new.checkpoint(eager=True)
+            new = materialize(new)
             change = new.alias("a").join(ranks.alias("b"), "node").agg(
                 F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))
             ).first()[0]

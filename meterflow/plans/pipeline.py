@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterflow import contract as C
 from meterflow.operators import quality as Q
 from meterflow.operators import transforms as T
-from meterflow.session import shared_dir
+from meterflow.session import materialize
 from meterflow.sources.landing import Landing, months_frame
 
 
@@ -38,8 +38,7 @@ class TripPipeline:
     def checks(self) -> DataFrame:
         """Every gate check evaluated for every landed file (checkpointed)."""
         if self._checks is None:
-            shared_dir(self.spark)
-            self._checks = Q.gate_checks(self.landing.manifest, self.landing.trips).checkpoint(eager=True)
+            self._checks = materialize(Q.gate_checks(self.landing.manifest, self.landing.trips))
         return self._checks
 
     def verdicts(self) -> DataFrame:

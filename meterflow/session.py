@@ -63,3 +63,18 @@ def bounded_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table ``{root}/{name}.parquet``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    A checkpoint alone evaluates its input twice (once for the action, once
+    to write the files); persisting first makes the write read the cached
+    blocks. The result reads from the shared checkpoint folder, so it
+    survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -25,7 +25,7 @@ from meterflow import contract as C
 from meterflow.operators import quality as Q
 from meterflow.operators import transforms as T
 from meterflow.plans.loads import record_validation, replace_layers
-from meterflow.session import bounded_broadcast, read_table, shared_dir
+from meterflow.session import bounded_broadcast, materialize, read_table
 from meterflow.sources.lake import Lake
 
 MANIFEST_SCHEMA = StructType(
@@ -62,8 +62,7 @@ def ingest_batch(lake: Lake, trips: DataFrame, files: DataFrame, batch_id: int)
         return
     small = bounded_broadcast(files.select("file_id"), n_files)
     rows = trips.join(small, "file_id", "left_semi")
-    shared_dir(lake.spark)
-    checks = Q.gate_checks(files, rows).checkpoint(eager=True)
+    checks = materialize(Q.gate_checks(files, rows))
     record_validation(lake, checks)
     verdicts = Q.gate_verdicts(checks).select("file_id", "status")
     judged = files.join(verdicts, "file_id").withColumn("batch_month", F.regexp_replace("file_month", "-", "_"))
