@@ -40,6 +40,8 @@ def pagerank(
     )
     nodes = materialize(nodes)
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
     # Ranks sum to 1, so the dangling mass is 1 minus everything that flowed

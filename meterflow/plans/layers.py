@@ -194,7 +194,8 @@ def register_layers(lake: Lake) -> dict[str, str]:
         spark.sql(
             f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY ({C.PARTITION_COLUMN}) LOCATION '{lake.path(table)}'"
         )
-        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        if lake.exists(table):
+            spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
         out[full] = lake.path(table)
     return out
 

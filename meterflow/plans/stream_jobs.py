@@ -103,6 +103,9 @@ def stream_trip_scoring(spark: SparkSession, root: str) -> DataFrame:
     lake = _ingest(spark, root)
     gold = TripPipeline.read(spark, root).gold_bi()
     train_months, _ = split_months(gold)
+    schema = StructType([StructField("trip_key", S.StringType()), StructField("predicted_tip_rate", DoubleType())])
+    if not train_months:
+        return spark.createDataFrame([], schema)
     path = f"{lake.warehouse}/models/tip_rate"
     train_tip_rate_model(gold, train_months).write().overwrite().save(path)
     model = PipelineModel.load(path)
@@ -111,5 +114,4 @@ def stream_trip_scoring(spark: SparkSession, root: str) -> DataFrame:
         "trip_key", F.col("prediction").alias("predicted_tip_rate")
     )
     S.run_append(lake, scored, "trip_scores")
-    schema = StructType([StructField("trip_key", S.StringType()), StructField("predicted_tip_rate", DoubleType())])
     return lake.read("trip_scores", schema).drop("batch_id")
