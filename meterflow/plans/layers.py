@@ -188,7 +188,7 @@ def register_layers(lake: Lake) -> dict[str, str]:
     ]:
         layer, name = table
         full = f"{layer}.{name}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{lake.warehouse}/{layer}'")
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
