@@ -73,8 +73,16 @@ class TripPipeline:
         return self.batches().where(F.col("status") == "accepted").select("file_id", "batch_month")
 
     def batch_rows(self, files: DataFrame) -> DataFrame:
-        """Raw trip rows of the given (file_id, batch_month) pairs, labelled."""
-        return self.landing.trips.join(self.landing.small(files.select("file_id", "batch_month")), "file_id")
+        """Raw trip rows of the given (file_id, batch_month) pairs, labelled.
+
+        The file ids (at most one per manifest row) are also pushed into the
+        scan as a literal IN list, so Parquet row groups of other files are
+        skipped; the broadcast join then attaches each row's batch label.
+        """
+        files = files.select("file_id", "batch_month")
+        ids = [r.file_id for r in files.select("file_id").distinct().collect()]
+        rows = self.landing.trips.where(F.col("file_id").isin(ids))
+        return rows.join(self.landing.small(files), "file_id")
 
     def accepted_rows(self, months: list[str] | None = None) -> DataFrame:
         files = self.accepted_batches()

@@ -20,6 +20,18 @@ def test_top_n_per_group_with_a_hot_group_and_repeats(spark):
     rows += [("hot", 50)] * 5
     df = spark.createDataFrame(rows, "g string, v int")
     got = top_n_per_group(df, ["g"], [F.col("v").desc()], 20, salt_buckets=16).collect()
+    check_top(rows, got)
+    import meterflow.operators.ranking as ranking
+
+    old = ranking.MAP_SIDE_LIMIT
+    ranking.MAP_SIDE_LIMIT = 5
+    try:
+        check_top(rows, top_n_per_group(df, ["g"], [F.col("v").desc()], 20, salt_buckets=16).collect())
+    finally:
+        ranking.MAP_SIDE_LIMIT = old
+
+
+def check_top(rows, got):
     for g in ["hot", "cold"]:
         want = sorted((v for k, v in rows if k == g), reverse=True)[:20]
         mine = [r.v for r in sorted((r for r in got if r.g == g), key=lambda r: r.position)]
