@@ -34,7 +34,7 @@ def _build(spark: SparkSession, root: str) -> tuple[TripPipeline, Lake, list[str
     """Write every accepted month into a fresh lake."""
     pipeline = TripPipeline.read(spark, root)
     lake = _fresh_lake(spark)
-    months = [r.batch_month for r in pipeline.accepted_batches().select("batch_month").collect()]
+    months = [month for _, month in pipeline.accepted_list()]
     write_layers(pipeline, lake, months)
     return pipeline, lake, months
 
@@ -43,7 +43,7 @@ def bronze_accumulate(spark: SparkSession, root: str) -> DataFrame:
     """Bronze: every accepted month's rows, filled, renamed, typed and labelled."""
     pipeline = TripPipeline.read(spark, root)
     lake = _fresh_lake(spark)
-    months = [r.batch_month for r in pipeline.accepted_batches().select("batch_month").collect()]
+    months = [month for _, month in pipeline.accepted_list()]
     lake.replace_months(pipeline.bronze(months), C.BRONZE, months)
     return lake.read(C.BRONZE, T.BRONZE_SCHEMA)
 
@@ -75,7 +75,7 @@ def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows silver drops, with reasons, written to their own table."""
     pipeline = TripPipeline.read(spark, root)
     lake = _fresh_lake(spark)
-    months = [r.batch_month for r in pipeline.accepted_batches().select("batch_month").collect()]
+    months = [month for _, month in pipeline.accepted_list()]
     lake.replace_months(T.quarantine_rows(pipeline.bronze(months)), C.SILVER_QUARANTINE, months)
     schema = StructType(T.BRONZE_SCHEMA.fields + [StructField("reasons", ArrayType(StringType()))])
     cols = [f.name for f in schema.fields]
@@ -129,8 +129,9 @@ def stage_month(spark: SparkSession, root: str, month: str | None = None, stagin
 
 def _stage_all(spark: SparkSession, root: str, url: str) -> TripPipeline:
     pipeline = TripPipeline.read(spark, root)
-    for r in pipeline.accepted_batches().join(pipeline.landing.current_files(), ["file_id", "batch_month"]).select("file_month").collect():
-        S.stage_replace(pipeline.staged(r.file_month), url, C.staging_table_name(r.file_month))
+    for _, month in pipeline.accepted_list():
+        file_month = month.replace("_", "-")
+        S.stage_replace(pipeline.staged(file_month), url, C.staging_table_name(file_month))
     return pipeline
 
 

@@ -28,6 +28,7 @@ class TripPipeline:
     spark: SparkSession
     landing: Landing
     _checks: DataFrame | None = field(default=None, repr=False)
+    _accepted: list[tuple[int, str]] | None = field(default=None, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "TripPipeline":
@@ -38,7 +39,7 @@ class TripPipeline:
     def checks(self) -> DataFrame:
         """Every gate check evaluated for every landed file (checkpointed)."""
         if self._checks is None:
-            self._checks = materialize(Q.gate_checks(self.landing.manifest, self.landing.trips))
+            self._checks = materialize(Q.gate_checks(self.landing.manifest, self.landing.trips), "gate")
         return self._checks
 
     def verdicts(self) -> DataFrame:
@@ -72,23 +73,30 @@ class TripPipeline:
         """(file_id, batch_month) of every month whose current file is accepted."""
         return self.batches().where(F.col("status") == "accepted").select("file_id", "batch_month")
 
-    def batch_rows(self, files: DataFrame) -> DataFrame:
+    def accepted_list(self) -> list[tuple[int, str]]:
+        """(file_id, batch_month) of the accepted current files, resolved once.
+
+        This is control metadata, at most one entry per landed file.
+        """
+        if self._accepted is None:
+            rows = self.accepted_batches().collect()
+            self._accepted = sorted((r.file_id, r.batch_month) for r in rows)
+        return self._accepted
+
+    def batch_rows(self, pairs: list[tuple[int, str]]) -> DataFrame:
         """Raw trip rows of the given (file_id, batch_month) pairs, labelled.
 
-        The file ids (at most one per manifest row) are also pushed into the
-        scan as a literal IN list, so Parquet row groups of other files are
-        skipped; the broadcast join then attaches each row's batch label.
+        The file ids are pushed into the scan as a literal IN list, so Parquet
+        row groups of other files are skipped; a broadcast join against the
+        pairs (bounded by the manifest) attaches each row's batch label.
         """
-        files = files.select("file_id", "batch_month")
-        ids = [r.file_id for r in files.select("file_id").distinct().collect()]
-        rows = self.landing.trips.where(F.col("file_id").isin(ids))
+        files = self.spark.createDataFrame(pairs, "file_id bigint, batch_month string")
+        rows = self.landing.trips.where(F.col("file_id").isin([p[0] for p in pairs]))
         return rows.join(self.landing.small(files), "file_id")
 
     def accepted_rows(self, months: list[str] | None = None) -> DataFrame:
-        files = self.accepted_batches()
-        if months is not None:
-            files = files.where(F.col("batch_month").isin(months))
-        return self.batch_rows(files)
+        pairs = [p for p in self.accepted_list() if months is None or p[1] in months]
+        return self.batch_rows(pairs)
 
     # -- layers (lazy) ----------------------------------------------------
 

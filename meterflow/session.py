@@ -65,16 +65,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder and read it back.
 
-    A checkpoint alone evaluates its input twice (once for the action, once
-    to write the files); persisting first makes the write read the cached
-    blocks. The result reads from the shared checkpoint folder, so it
-    survives the loss of the executors that computed it.
+    One job writes the rows; the returned frame scans those files, so its
+    lineage is cut and it survives the loss of the executors that computed
+    it. (``Dataset.checkpoint`` would evaluate its input twice unless it
+    were persisted first.)
     """
-    shared_dir(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
