@@ -64,3 +64,18 @@ def keyed_item_load(spark: SparkSession, root: str) -> DataFrame:
 def keyed_item_history(spark: SparkSession, root: str) -> DataFrame:
     """Slowly changing history: one row per version of each ID with validity."""
     return I.item_history(I.flatten_items(_documents(spark, root)))
+
+
+def keyed_item_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and items the keyed load rejects: null, unparsable or without an ID."""
+    lake = Lake(spark, fresh_dir(spark, "items"))
+    load_items(lake, _documents(spark, root))
+    schema = StructType(
+        [
+            StructField("doc_id", LongType()),
+            StructField("loaded_at", TimestampNTZType()),
+            StructField("label", StringType()),
+            StructField("reason", StringType()),
+        ]
+    )
+    return lake.read(ITEM_QUARANTINE, schema)

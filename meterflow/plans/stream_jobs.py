@@ -115,3 +115,14 @@ def stream_trip_scoring(spark: SparkSession, root: str) -> DataFrame:
     )
     S.run_append(lake, scored, "trip_scores")
     return lake.read("trip_scores", schema).drop("batch_id")
+
+
+def trip_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Broker records the trip stream could not decode, with partition, offset and reason.
+
+    Tombstones (null payloads) and payloads that are not a JSON trip with a
+    key and parseable pickup and dropoff times are kept here instead of being
+    dropped, so they can be inspected and replayed.
+    """
+    lake = _ingest(spark, root)
+    return lake.read("trip_quarantine", S.QUARANTINE_SCHEMA).drop("batch_id")
