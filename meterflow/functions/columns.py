@@ -19,9 +19,8 @@ def col(c: str | Column) -> Column:
 
 
 def nan_to_null(c: str | Column) -> Column:
-    """NaN becomes null; other values (and non-floating types) pass through."""
-    c = col(c)
-    return F.when(~F.isnan(c), c)
+    """NaN becomes null; other values pass through (the input appears once)."""
+    return F.nanvl(col(c).cast("double"), F.lit(None).cast("double"))
 
 
 def is_missing(c: str | Column) -> Column:
@@ -30,9 +29,24 @@ def is_missing(c: str | Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
+def round_half_away(c: str | Column) -> Column:
+    """Round a double to a whole number, halves away from zero.
+
+    Plain double arithmetic instead of ``round``, which goes through a decimal
+    per value. Exact: below 2^52 adding 0.5 cannot round, and larger doubles
+    are already whole.
+    """
+    x = col(c)
+    return F.when(F.abs(x) < 2.0**52, F.signum(x) * F.floor(F.abs(x) + 0.5)).otherwise(x)
+
+
 def round_to_long(c: str | Column) -> Column:
-    """Round half away from zero, then cast to bigint (null when out of range)."""
-    return F.round(nan_to_null(c).cast("double")).try_cast("long")
+    """Round half away from zero, then cast to bigint (null when out of range).
+
+    ``round`` references its input once, which matters here: filters on the
+    result are pushed below the projection with the expression inlined.
+    """
+    return F.round(nan_to_null(c)).try_cast("long")
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
@@ -102,14 +116,12 @@ def tip_rate(tip: str | Column, total: str | Column) -> Column:
     """
     t = col(total)
     rate = col(tip) * 100.0 / t
-    return F.when(t == 0, F.lit(0.0)).otherwise(F.round(rate * 100.0) / 100.0)
+    return F.when(t == 0, F.lit(0.0)).otherwise(round_half_away(rate * 100.0) / 100.0)
 
 
 def fill_sentinels() -> dict[str, Column]:
     """Expressions that replace null or NaN with the staging sentinels."""
-    out = {
-        c: F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(float(C.SENTINEL)))
-        for c in C.SENTINEL_NUMERIC_COLUMNS
-    }
+    sentinel = F.lit(float(C.SENTINEL))
+    out = {c: F.coalesce(F.nanvl(F.col(c).cast("double"), sentinel), sentinel) for c in C.SENTINEL_NUMERIC_COLUMNS}
     out["store_and_fwd_flag"] = F.coalesce(F.col("store_and_fwd_flag"), F.lit(C.SENTINEL_TEXT))
     return out

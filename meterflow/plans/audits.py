@@ -74,7 +74,7 @@ def drop_reason_counts(bronze: DataFrame) -> DataFrame:
 
 def silver_drop_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Per month, bronze rows kept and dropped by silver and how many fail each rule."""
-    return drop_reason_counts(TripPipeline.read(spark, root).bronze())
+    return drop_reason_counts(TripPipeline.read(spark, root).stored_bronze())
 
 
 def vendor_drop_share(bronze: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def vendor_drop_share(bronze: DataFrame) -> DataFrame:
 
 def vendor_quality_score(spark: SparkSession, root: str) -> DataFrame:
     """Per month and vendor, the share of bronze trips silver drops."""
-    return vendor_drop_share(TripPipeline.read(spark, root).bronze())
+    return vendor_drop_share(TripPipeline.read(spark, root).stored_bronze())
 
 
 # ---------------------------------------------------------------------------
@@ -100,7 +100,7 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
 
 def duplicate_trip_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal bronze rows with more than one member, with their size."""
-    return duplicate_groups(TripPipeline.read(spark, root).bronze())
+    return duplicate_groups(TripPipeline.read(spark, root).stored_bronze())
 
 
 LONG_DURATION_SECONDS = 43_200

@@ -29,6 +29,7 @@ class TripPipeline:
     landing: Landing
     _checks: DataFrame | None = field(default=None, repr=False)
     _accepted: list[tuple[int, str]] | None = field(default=None, repr=False)
+    _bronze: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "TripPipeline":
@@ -101,10 +102,25 @@ class TripPipeline:
     # -- layers (lazy) ----------------------------------------------------
 
     def bronze(self, months: list[str] | None = None) -> DataFrame:
+        """Bronze rows computed from the landed files (lazy; what a layer write consumes)."""
         return T.bronze_rows(self.accepted_rows(months), "batch_month")
 
+    def stored_bronze(self) -> DataFrame:
+        """Bronze for every accepted month, written once to the shared folder.
+
+        Reports and audits read this stored copy, as they would read the
+        bronze table of the lake, instead of re-deriving every layer from
+        the landed files in each plan; lineage stops at the stored files.
+        """
+        if self._bronze is None:
+            self._bronze = materialize(self.bronze(), "bronze")
+        return self._bronze
+
+    def _base(self, months: list[str] | None) -> DataFrame:
+        return self.stored_bronze() if months is None else self.bronze(months)
+
     def silver(self, months: list[str] | None = None) -> DataFrame:
-        return T.silver_rows(self.bronze(months))
+        return T.silver_rows(self._base(months))
 
     def gold_ai(self, months: list[str] | None = None) -> DataFrame:
         return T.gold_ai_rows(self.silver(months))
