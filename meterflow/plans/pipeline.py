@@ -91,7 +91,16 @@ class TripPipeline:
         row groups of other files are skipped; a broadcast join against the
         pairs (bounded by the manifest) attaches each row's batch label.
         """
-        files = self.spark.createDataFrame(pairs, "file_id bigint, batch_month string")
+        # A literal table built in the JVM (no Python-side data to ship).
+        files = self.spark.range(1).select(
+            F.inline(
+                F.array(
+                    *[F.struct(F.lit(f).cast("long").alias("file_id"), F.lit(m).alias("batch_month")) for f, m in pairs]
+                )
+                if pairs
+                else F.array().cast("array<struct<file_id:bigint,batch_month:string>>")
+            )
+        )
         rows = self.landing.trips.where(F.col("file_id").isin([p[0] for p in pairs]))
         return rows.join(self.landing.small(files), "file_id")
 
