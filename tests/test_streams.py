@@ -143,3 +143,25 @@ def test_late_messages_use_whole_seconds(spark):
     got = [(r.trip_key, r.lateness_seconds) for r in S.late_messages(df).collect()]
     assert got == [("b", 601)]
     assert S.late_messages(df.withColumn("dropoff_datetime", F.lit(None).cast("timestamp_ntz"))).count() == 0
+
+
+def test_sliding_and_daily_updates_equal_batch_grouping(spark, scratch):
+    src = scratch + "/topic"
+    lake = S.TripLake(spark, scratch + "/lake")
+    land(src, "part-0.parquet", [message(f"k{i}", i, T0 + dt.timedelta(minutes=11 * i), partition=i % 2) for i in range(12)])
+    S.trips_to_lake(S.message_stream(spark, src), lake)
+    S.run_update_aggregate(lake, S.sliding_vendor_revenue(S.trip_stream(lake)), "sw", ["window_start", "vendorid"])
+    S.run_update_aggregate(lake, S.daily_vendor_totals(S.trip_stream(lake)), "dv", ["pickup_date", "vendorid"])
+    land(src, "part-1.parquet", [message("late", 50, T0 - dt.timedelta(hours=30), delay_s=3 * 86400, vendorid=None)])
+    S.trips_to_lake(S.message_stream(spark, src), lake)
+    S.run_update_aggregate(lake, S.sliding_vendor_revenue(S.trip_stream(lake)), "sw", ["window_start", "vendorid"])
+    S.run_update_aggregate(lake, S.daily_vendor_totals(S.trip_stream(lake)), "dv", ["pickup_date", "vendorid"])
+    stored = S.stored_trips(lake)
+    for name, keys, batch in [
+        ("sw", ["window_start", "vendorid"], S.sliding_vendor_revenue(stored)),
+        ("dv", ["pickup_date", "vendorid"], S.daily_vendor_totals(stored)),
+    ]:
+        streamed = S.latest_rows(lake, name, batch.schema, keys).select(*batch.columns)
+        assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    windows = S.sliding_vendor_revenue(stored).where("vendorid IS NULL").collect()
+    assert len(windows) == 4 and all(w.trips == 1 for w in windows)
