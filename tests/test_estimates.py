@@ -95,3 +95,11 @@ def test_staging_round_trip_rebuilds_bronze(spark, small_root):
     assert rebuilt.count() == direct.count() > 0
     assert rebuilt.exceptAll(direct).count() == 0 and direct.exceptAll(rebuilt).count() == 0
     assert [t for t, m in S.list_staging_tables(spark, url) if m == month]
+
+
+def test_zone_clusters_cover_every_pickup_zone_once(spark, mid_root):
+    gold = TripPipeline.read(spark, mid_root).gold_bi()
+    zones = {r.pickup_locationid: r["count"] for r in gold.groupBy("pickup_locationid").count().collect()}
+    out = models.zone_demand_clusters(spark, mid_root, k=4).collect()
+    assert {r.zone_id: r.trips for r in out} == zones
+    assert {r.cluster for r in out} <= set(range(4)) and all(0 <= r.peak_hour < 24 for r in out)

@@ -65,3 +65,22 @@ def test_item_rejections_match_python_parsing(spark, mid_root):
                 expected.add((doc_id, label, "missing_id"))
     got = {(r.doc_id, r.label, r.reason) for r in items.keyed_item_rejections(spark, mid_root).collect()}
     assert got == expected
+
+
+def test_item_flatten_matches_python_parsing(spark, mid_root):
+    expected = set()
+    for doc_id, loaded_at, source, doc in _rows(mid_root, "item_documents"):
+        if doc is None:
+            continue
+        try:
+            parsed = json.loads(doc)
+        except ValueError:
+            continue
+        for label, attrs in parsed.items():
+            values = {k: next(iter(v.values()), None) for k, v in attrs.items()}
+            expected.add((doc_id, label, values.get("ID"), tuple(sorted(values.items())), len(values)))
+    got = {
+        (r.doc_id, r.label, r.item_id, tuple(sorted(r.attributes.items())), r.attribute_count)
+        for r in items.keyed_item_flatten(spark, mid_root).collect()
+    }
+    assert got == expected
