@@ -84,3 +84,45 @@ def test_item_flatten_matches_python_parsing(spark, mid_root):
         for r in items.keyed_item_flatten(spark, mid_root).collect()
     }
     assert got == expected
+
+
+def _writes(root):
+    out = []
+    for doc_id, loaded_at, source, doc in _rows(root, "item_documents"):
+        if doc is None:
+            continue
+        try:
+            parsed = json.loads(doc)
+        except ValueError:
+            continue
+        for label, attrs in parsed.items():
+            values = {k: next(iter(v.values()), None) for k, v in attrs.items()}
+            if values.get("ID") is None:
+                continue
+            number = int(label[len(label.rstrip("0123456789")):]) if label[-1:].isdigit() else -1
+            out.append(((loaded_at, doc_id, number, label), values["ID"], values, doc_id, loaded_at))
+    return sorted(out, key=lambda w: w[0])
+
+
+def test_item_load_and_history_match_a_sequential_replay(spark, mid_root):
+    last, versions = {}, {}
+    for _, item_id, values, doc_id, loaded_at in _writes(mid_root):
+        last[item_id] = (tuple(sorted(values.items())), doc_id, loaded_at)
+        seq = versions.setdefault(item_id, [])
+        if not seq or seq[-1][0] != tuple(sorted(values.items())):
+            seq.append((tuple(sorted(values.items())), loaded_at, doc_id))
+    loaded = {
+        r.item_id: (tuple(sorted(r.attributes.items())), r.doc_id, r.loaded_at)
+        for r in items.keyed_item_load(spark, mid_root).collect()
+    }
+    assert loaded == last
+    expected = set()
+    for item_id, seq in versions.items():
+        for i, (attrs, start, doc_id) in enumerate(seq):
+            end = seq[i + 1][1] if i + 1 < len(seq) else None
+            expected.add((item_id, i + 1, attrs, start, end, i + 1 == len(seq), doc_id))
+    got = {
+        (r.item_id, r.version, tuple(sorted(r.attributes.items())), r.valid_from, r.valid_to, r.is_current, r.doc_id)
+        for r in items.keyed_item_history(spark, mid_root).collect()
+    }
+    assert got == expected
