@@ -126,3 +126,95 @@ def trip_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = _ingest(spark, root)
     return lake.read("trip_quarantine", S.QUARANTINE_SCHEMA).drop("batch_id")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the view trip_messages.
+
+
+def _text(field: str) -> str:
+    return f"json_extract_string(msg_value, '$.{field}')"
+
+
+def _wall_clock(field: str) -> str:
+    return f"TRY_CAST(regexp_replace(trim({_text(field)}), 'Z$', '') AS TIMESTAMP)"
+
+
+def _long(field: str) -> str:
+    d = f"TRY_CAST(trim({_text(field)}) AS DOUBLE)"
+    return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+
+
+def _double(field: str) -> str:
+    return f"TRY_CAST(trim({_text(field)}) AS DOUBLE)"
+
+
+STREAM_TRIPS_SQL_CTES = f"""
+objects AS (
+    SELECT * FROM trip_messages
+    WHERE msg_value IS NOT NULL AND json_valid(msg_value) AND json_type(msg_value) = 'OBJECT'
+),
+typed AS (
+    SELECT {_text('trip_key')} AS trip_key,
+           {_long('vendorid')} AS vendorid,
+           {_wall_clock('pickup_datetime')} AS pickup_datetime,
+           {_wall_clock('dropoff_datetime')} AS dropoff_datetime,
+           {_long('pickup_locationid')} AS pickup_locationid,
+           {_long('dropoff_locationid')} AS dropoff_locationid,
+           {_long('passenger_count')} AS passenger_count,
+           {_double('trip_distance')} AS trip_distance,
+           {_double('fare_amount')} AS fare_amount,
+           {_double('tip_amount')} AS tip_amount,
+           {_double('total_amount')} AS total_amount,
+           {_long('payment_type')} AS payment_type,
+           broker_time, kafka_partition, msg_offset
+    FROM objects
+),
+trips AS (
+    SELECT * EXCLUDE (kafka_partition, msg_offset, rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY trip_key ORDER BY broker_time, kafka_partition, msg_offset) AS rn
+        FROM typed
+        WHERE trip_key IS NOT NULL AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL)
+    WHERE rn = 1
+)"""
+
+STREAM_TRIPS_TO_LAKE_SQL = "WITH " + STREAM_TRIPS_SQL_CTES + "\nSELECT * FROM trips"
+STREAM_ZONE_WINDOW_COUNTS_SQL = (
+    "WITH "
+    + STREAM_TRIPS_SQL_CTES
+    + """
+SELECT time_bucket(INTERVAL 15 MINUTE, pickup_datetime) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, pickup_datetime) + INTERVAL 15 MINUTE AS window_end,
+       pickup_locationid, count(*) AS trips, sum(total_amount) AS revenue
+FROM trips GROUP BY ALL"""
+)
+STREAM_SLIDING_REVENUE_SQL = (
+    "WITH "
+    + STREAM_TRIPS_SQL_CTES
+    + """,
+windows AS (
+    SELECT time_bucket(INTERVAL 15 MINUTE, pickup_datetime) - INTERVAL 15 MINUTE * k AS window_start, vendorid, total_amount
+    FROM trips, range(4) AS r(k)
+)
+SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, vendorid, count(*) AS trips,
+       sum(total_amount) AS revenue
+FROM windows GROUP BY ALL"""
+)
+STREAM_LATE_MESSAGES_SQL = (
+    "WITH "
+    + STREAM_TRIPS_SQL_CTES
+    + """
+SELECT * FROM (
+    SELECT trip_key, pickup_locationid, dropoff_datetime, broker_time,
+           date_sub('second', dropoff_datetime, broker_time) AS lateness_seconds
+    FROM trips)
+WHERE lateness_seconds > 600"""
+)
+STREAM_DAILY_VENDOR_TOTALS_SQL = (
+    "WITH "
+    + STREAM_TRIPS_SQL_CTES
+    + """
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, vendorid, count(*) AS trips,
+       sum(total_amount) AS revenue, sum(tip_amount) AS tips
+FROM trips GROUP BY ALL"""
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same
 
-from meterflow.plans import audits, layers, reports, validation
+from meterflow.plans import audits, layers, reports, stream_jobs, validation
 
 CASES = [
     (validation.quality_gate, validation.QUALITY_GATE_SQL),
@@ -47,6 +47,11 @@ CASES = [
     (reports.duration_percentiles, reports.DURATION_PERCENTILES_SQL),
     (reports.revenue_cube, reports.REVENUE_CUBE_SQL),
     (reports.long_trip_outliers, reports.LONG_TRIP_OUTLIERS_SQL),
+    (stream_jobs.stream_trips_to_lake, stream_jobs.STREAM_TRIPS_TO_LAKE_SQL),
+    (stream_jobs.stream_zone_window_counts, stream_jobs.STREAM_ZONE_WINDOW_COUNTS_SQL),
+    (stream_jobs.stream_sliding_revenue, stream_jobs.STREAM_SLIDING_REVENUE_SQL),
+    (stream_jobs.stream_late_messages, stream_jobs.STREAM_LATE_MESSAGES_SQL),
+    (stream_jobs.stream_daily_vendor_totals, stream_jobs.STREAM_DAILY_VENDOR_TOTALS_SQL),
 ]
 
 
