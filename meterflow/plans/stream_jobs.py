@@ -218,3 +218,23 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, vendorid, count(*) AS trips
        sum(total_amount) AS revenue, sum(tip_amount) AS tips
 FROM trips GROUP BY ALL"""
 )
+STREAM_ZONE_SESSIONS_SQL = (
+    "WITH "
+    + STREAM_TRIPS_SQL_CTES
+    + """,
+gaps AS (
+    SELECT pickup_locationid, pickup_datetime,
+           CASE WHEN lag(pickup_datetime) OVER w IS NULL
+                  OR pickup_datetime - lag(pickup_datetime) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+    FROM trips
+    WINDOW w AS (PARTITION BY pickup_locationid ORDER BY pickup_datetime)
+),
+numbered AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY pickup_locationid ORDER BY pickup_datetime
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+    FROM gaps
+)
+SELECT pickup_locationid, min(pickup_datetime) AS session_start,
+       max(pickup_datetime) + INTERVAL 30 MINUTE AS session_end, count(*) AS trips
+FROM numbered GROUP BY pickup_locationid, session"""
+)
