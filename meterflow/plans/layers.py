@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from meterflow import contract as C
 from meterflow.operators import transforms as T
 from meterflow.plans.loads import latest_landed_month, layer_counts, load_months, write_layers
-from meterflow.plans.pipeline import LAYER_SQL_CTES, TripPipeline
+from meterflow.plans.pipeline import LAYER_SQL_CTES, TripPipeline, _fill_sql
 from meterflow.session import fresh_dir
 from meterflow.sources import staging as S
 from meterflow.sources.lake import Lake
@@ -310,3 +310,43 @@ SELECT a.batch_month, CAST(f.raw_rows AS BIGINT) AS raw_rows, CAST(coalesce(k.br
        f.raw_rows = coalesce(k.bronze_rows, 0) AS consistent
 FROM accepted_batches a JOIN file_counts f USING (file_id) LEFT JOIN counts k USING (batch_month)"""
 )
+
+_LATEST_MONTH_SQL = "(SELECT file_month FROM landing_files ORDER BY landed_at DESC, file_id DESC LIMIT 1)"
+
+BATCH_PREVIEW_SQL = f"""
+WITH current_file AS (
+    SELECT file_id FROM (
+        SELECT file_id, file_month,
+               row_number() OVER (PARTITION BY file_month ORDER BY landed_at DESC, file_id DESC) AS rn
+        FROM landing_files)
+    WHERE rn = 1 AND file_month = {_LATEST_MONTH_SQL}
+)
+SELECT file_id, {", ".join(C.TRIP_COLUMNS)} FROM trip_records WHERE file_id IN (SELECT file_id FROM current_file)
+ORDER BY lpep_pickup_datetime NULLS FIRST, file_id NULLS FIRST,
+         {", ".join(f"{c} NULLS FIRST" for c in C.TRIP_COLUMNS if c != "lpep_pickup_datetime")}
+LIMIT 5"""
+
+STAGE_MONTH_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + f"""
+SELECT CAST(VendorID AS BIGINT) AS VendorID,
+       strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_datetime,
+       strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime,
+       coalesce(store_and_fwd_flag, '-999') AS store_and_fwd_flag,
+       CAST({_fill_sql('RatecodeID')} AS DOUBLE) AS RatecodeID,
+       CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+       CAST({_fill_sql('passenger_count')} AS DOUBLE) AS passenger_count,
+       trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
+       improvement_surcharge, total_amount,
+       CAST({_fill_sql('payment_type')} AS DOUBLE) AS payment_type,
+       CAST({_fill_sql('trip_type')} AS DOUBLE) AS trip_type,
+       CAST({_fill_sql('congestion_surcharge')} AS DOUBLE) AS congestion_surcharge
+FROM trip_records JOIN accepted_batches a USING (file_id)
+WHERE a.batch_month = replace({_LATEST_MONTH_SQL}, '-', '_')"""
+)
+
+MONTHLY_LOAD_SQL = BACKFILL_MONTHS_SQL.replace(
+    "SELECT strftime(m, '%Y-%m') AS file_month\n    FROM generate_series(DATE '2022-01-01', DATE '2023-06-01', INTERVAL 1 MONTH) AS g(m)",
+    f"SELECT {_LATEST_MONTH_SQL} AS file_month",
+)

@@ -24,6 +24,9 @@ CASES = [
     (layers.month_availability, layers.MONTH_AVAILABILITY_SQL),
     (layers.backfill_months, layers.BACKFILL_MONTHS_SQL),
     (layers.layer_reconciliation, layers.LAYER_RECONCILIATION_SQL),
+    (layers.batch_preview, layers.BATCH_PREVIEW_SQL),
+    (layers.stage_month, layers.STAGE_MONTH_SQL),
+    (layers.monthly_load, layers.MONTHLY_LOAD_SQL),
     (audits.silver_drop_reasons, audits.SILVER_DROP_REASONS_SQL),
     (audits.vendor_quality_score, audits.VENDOR_QUALITY_SCORE_SQL),
     (audits.duplicate_trip_groups, audits.DUPLICATE_TRIP_GROUPS_SQL),
