@@ -31,32 +31,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.buffers import BYTE_IDS, mix, same_text, text_buffer
 from meterflow.llm.storage import documents, stored
 
 LENGTH = 200
 Q = 64
 SLAB = 1 << 16
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_ODD = np.uint64(0xBF58476D1CE4E5B9)
-_BYTE_IDS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _POSITION = np.uint64((1 << 20) - 1)
 
 
-def _refine(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Identifiers of buckets split by the bucket identifiers at a later offset."""
-    out = bucket * _GOLDEN
-    out ^= later
-    out ^= out >> np.uint64(29)
-    out *= _ODD
-    out ^= out >> np.uint64(32)
-    return out
-
-
 def _deepen(ids: np.ndarray, depth: int, to: int) -> np.ndarray:
     """Refine buckets of ``depth`` bytes to ``to`` bytes by doubling."""
     while depth < to and len(ids):
         step = min(depth, to - depth)
-        ids = _refine(ids[:-step], ids[step:]) if len(ids) > step else ids[:0]
+        ids = mix(ids[:-step], ids[step:]) if len(ids) > step else ids[:0]
         depth += step
     return ids
 
@@ -72,24 +60,16 @@ def _window_anchors(ids: np.ndarray, width: int) -> np.ndarray:
     return (best & _POSITION).astype(np.int64)
 
 
-def _text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and the offset of each row in them."""
-    column = column.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    return np.frombuffer(data or b"", np.uint8), offsets
-
-
 def _segments(length: int, q: int):
     """Map texts to their segments: anchor bucket, content fingerprint, extent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = _text_buffer(batch.column("text"))
+            data, offsets = text_buffer(batch.column("text"))
             sizes = np.diff(offsets)
             for low in range(int(offsets[0]), int(offsets[-1]) - length + 1, SLAB):
                 slab = data[low : min(low + SLAB + length - 1, int(offsets[-1]))]
-                grams = _deepen(_BYTE_IDS[slab], 1, q)
+                grams = _deepen(BYTE_IDS[slab], 1, q)
                 windows = _deepen(grams, q, length)
                 anchors = _window_anchors(grams, length - q + 1)
                 first_row = np.searchsorted(offsets, low, "right") - 1
@@ -108,7 +88,7 @@ def _segments(length: int, q: int):
                 first = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1)])
                 start, stop = at[first], at[np.r_[first[1:], len(at)] - 1]
                 count = stop - start + 1
-                content = _refine(_refine(windows[start], windows[stop]), count.astype(np.uint64))
+                content = mix(mix(windows[start], windows[stop]), count.astype(np.uint64))
                 row = np.searchsorted(offsets, low + start, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -130,10 +110,10 @@ def _window_ids(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = _text_buffer(batch.column("bytes"))
+            data, offsets = text_buffer(batch.column("bytes"))
             for low in range(0, len(batch), 256):
                 part = offsets[low : low + 257]
-                ids = _deepen(_BYTE_IDS[data[part[0] : part[-1]]], 1, length)
+                ids = _deepen(BYTE_IDS[data[part[0] : part[-1]]], 1, length)
                 # each segment of c windows has c + length - 1 bytes
                 counts = np.diff(part) - length + 1
                 ends = np.cumsum(counts)
@@ -152,7 +132,7 @@ def _cut(length: int, whole_characters: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = _text_buffer(batch.column("doc").field("text"))
+            data, offsets = text_buffer(batch.column("doc").field("text"))
             found = batch.column("found")
             start, count = (found.flatten().field(f).to_numpy() for f in ("start", "count"))
             edges = np.r_[0, np.cumsum(found.value_lengths().fill_null(0).to_numpy())]
@@ -195,13 +175,6 @@ def _inside_characters(text: np.ndarray, begin: int, end: int) -> tuple[int, int
     return begin, end
 
 
-def _same_text(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on document id and text fingerprint; a null id equals a null id."""
-    right = right.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    on = left["doc_id"].eqNullSafe(right["_id"]) & left["text_key"].eqNullSafe(right["_key"])
-    return left.join(right, on, how).drop("_id", "_key")
-
-
 def repeated_windows(docs: DataFrame, length: int = LENGTH, q: int = Q) -> DataFrame:
     """Where ``length``-byte strings start that also start elsewhere.
 
@@ -238,7 +211,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, q: int = Q) -> DataF
         .agg(F.collect_list(F.struct("start", "count", "single")).alias("wanted"))
     )
     pieces = (
-        _same_text(texts, wanted, "inner")
+        same_text(texts, wanted, "inner")
         .select("doc_id", "text_key", F.col("text").cast("binary").alias("bytes"), F.explode("wanted").alias("w"))
         .select(
             "doc_id", "text_key", "w.start", "w.single",
@@ -275,7 +248,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_charact
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
     doc = docs.schema.simpleString()
     return (
-        _same_text(rows, found, "left")
+        same_text(rows, found, "left")
         .select("doc", "found")
         .mapInArrow(
             _cut(length, whole_characters), f"doc {doc}, kept binary, spans array<struct<begin:bigint,end:bigint>>"
