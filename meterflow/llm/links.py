@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import stored
+from meterflow.llm.storage import scratch, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,25 +16,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of steps grows with the logarithm of the longest path. Every
     step is stored; it runs until nothing changes.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a"))
-    both = stored(both.where("a != b").distinct(), "edges")
-    roots = stored(
-        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots"
-    )
-    while True:
-        near = (
-            both.join(roots.withColumnRenamed("node", "b"), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("root").alias("near"))
+    with scratch(edges.sparkSession) as keep:
+        both = edges.select("a", "b").union(edges.select("b", "a"))
+        both = keep(both.where("a != b").distinct())
+        step = keep(
+            both.groupBy(F.col("a").alias("node"))
+            .agg(F.min("b").alias("root"))
+            .select("node", F.least("root", "node").alias("root"), F.lit(True).alias("moved"))
         )
-        above = roots.select(F.col("node").alias("near"), F.col("root").alias("above"))
-        step = (
-            roots.join(near, "node")
-            .select("node", F.col("root").alias("was"), F.least("root", "near").alias("near"))
-            .join(above, "near")
-            .select("node", "was", F.least("near", "above").alias("root"))
-        )
-        step = stored(step, "roots")
-        roots = step.select("node", "root")
-        if step.where("was != root").isEmpty():
-            return roots
+        while not step.where("moved").isEmpty():
+            roots = step.select("node", "root")
+            near = (
+                both.join(roots.withColumnRenamed("node", "b"), "b")
+                .groupBy(F.col("a").alias("node"))
+                .agg(F.min("root").alias("near"))
+            )
+            above = roots.select(F.col("node").alias("near"), F.col("root").alias("above"))
+            step = keep(
+                roots.join(near, "node")
+                .select("node", F.col("root").alias("was"), F.least("root", "near").alias("near"))
+                .join(above, "near")
+                .select("node", F.least("near", "above").alias("root"), "was")
+                .select("node", "root", (F.col("was") != F.col("root")).alias("moved"))
+            )
+        return stored(step.select("node", "root"), "components")

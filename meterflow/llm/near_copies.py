@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.buffers import mix, row_slabs, same_text, shingle_ids, text_buffer, word_ids
 from meterflow.llm.links import connected_components
-from meterflow.llm.storage import documents, stored
+from meterflow.llm.storage import documents, scratch, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -148,11 +148,11 @@ def _similarity(words: int):
     return run
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _candidates(texts: DataFrame, keep) -> DataFrame:
     """Pairs of distinct texts to compare: a < b, both text fingerprints."""
     members = texts.select(F.col("text_key").alias("node"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "bucket"), "bucket-members")
+    members = keep(members.join(shared, "bucket"))
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     members = members.join(company, "node")
     partners = members.groupBy("bucket").agg(
@@ -186,30 +186,30 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, words: in
     sketches = texts.mapInArrow(
         _sketch(words, BANDS, ROWS), f"doc_id {kind}, text_key bigint, bands array<bigint>, signature binary"
     )
-    distinct = stored(
-        sketches.groupBy("text_key").agg(
-            F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
-        ),
-        "signatures",
-    )
-    pairs = _candidates(distinct)
-    for side in ("a", "b"):
-        own = distinct.select(F.col("text_key").alias(side), F.col("signature").alias(f"signature_{side}"))
-        pairs = pairs.join(own, side)
-    pairs = stored(
-        pairs.mapInArrow(_agreement, "a bigint, b bigint, share double").where(F.col("share") >= similarity - DOUBT),
-        "compared",
-    )
-    clear = pairs.where(F.col("share") >= similarity + DOUBT)
-    doubtful = pairs.where(F.col("share") < similarity + DOUBT)
-    asked = doubtful.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    asked = asked.join(distinct.select("doc_id", "text_key"), "text_key")
-    wanted = stored(same_text(texts, asked, "left_semi").dropDuplicates(["text_key"]), "compared-texts")
-    for side in ("a", "b"):
-        own = wanted.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}"))
-        doubtful = doubtful.join(own, side)
-    settled = doubtful.mapInArrow(_similarity(words), "a bigint, b bigint, share double")
-    roots = connected_components(clear.union(settled.where(F.col("share") >= similarity)))
+    with scratch(docs.sparkSession) as keep:
+        distinct = keep(
+            sketches.groupBy("text_key").agg(
+                F.min("doc_id").alias("doc_id"),
+                F.first("bands").alias("bands"),
+                F.first("signature").alias("signature"),
+            )
+        )
+        pairs = _candidates(distinct, keep)
+        for side in ("a", "b"):
+            own = distinct.select(F.col("text_key").alias(side), F.col("signature").alias(f"signature_{side}"))
+            pairs = pairs.join(own, side)
+        pairs = pairs.mapInArrow(_agreement, "a bigint, b bigint, share double")
+        pairs = keep(pairs.where(F.col("share") >= similarity - DOUBT))
+        clear = pairs.where(F.col("share") >= similarity + DOUBT)
+        doubtful = pairs.where(F.col("share") < similarity + DOUBT)
+        asked = doubtful.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+        asked = asked.join(distinct.select("doc_id", "text_key"), "text_key")
+        wanted = keep(same_text(texts, asked, "left_semi").dropDuplicates(["text_key"]))
+        for side in ("a", "b"):
+            own = wanted.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}"))
+            doubtful = doubtful.join(own, side)
+        settled = doubtful.mapInArrow(_similarity(words), "a bigint, b bigint, share double")
+        roots = connected_components(clear.union(settled.where(F.col("share") >= similarity)))
 
     keys = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     keys = keys.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.buffers import BYTE_IDS, mix, same_text, text_buffer
-from meterflow.llm.storage import documents, stored
+from meterflow.llm.storage import documents, scratch, stored
 
 LENGTH = 200
 Q = 64
@@ -184,51 +184,60 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, q: int = Q) -> DataF
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).where(F.octet_length("text") >= length)
     where = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, start bigint"
-    segments = stored(
-        texts.mapInArrow(_segments(length, q), f"{where}, count int, bucket bigint, content bigint"), "segments"
-    )
-    shared = (
-        segments.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
-        .where("n > 1")
-        .select("bucket", (F.col("least") != F.col("most")).alias("mixed"))
-    )
-    members = stored(segments.join(shared, "bucket"), "bucket-members")
-    whole = members.where("NOT mixed").select("doc_id", "text_key", "start", "count")
-
-    mixed = members.where("mixed")
-    classes = stored(
-        mixed.groupBy("content").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "count")).alias("one")
-        ),
-        "segment-classes",
-    )
-    equal = mixed.join(classes.where("n > 1").select("content"), "content").select(*whole.columns)
+    spark = docs.sparkSession
+    with scratch(spark) as keep:
+        with scratch(spark) as keep_briefly:
+            segments = keep_briefly(
+                texts.mapInArrow(_segments(length, q), f"{where}, count int, bucket bigint, content bigint")
+            )
+            shared = (
+                segments.groupBy("bucket")
+                .agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
+                .where("n > 1")
+                .select("bucket", (F.col("least") != F.col("most")).alias("mixed"))
+            )
+            members = keep(segments.join(shared, "bucket").drop("bucket"))
+        whole = members.where("NOT mixed").select("doc_id", "text_key", "start", "count")
 
-    wanted = (
-        classes.select("one.*", (F.col("n") == 1).alias("single"))
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "count", "single")).alias("wanted"))
-    )
-    pieces = (
-        same_text(texts, wanted, "inner")
-        .select("doc_id", "text_key", F.col("text").cast("binary").alias("bytes"), F.explode("wanted").alias("w"))
-        .select(
-            "doc_id", "text_key", "w.start", "w.single",
-            F.expr(f"substring(bytes, int(w.start) + 1, w.count + {length} - 1)").alias("bytes"),
+        mixed = members.where("mixed")
+        classes = keep(
+            mixed.groupBy("content").agg(
+                F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "count")).alias("one")
+            )
         )
-    )
-    edges = stored(pieces.mapInArrow(_window_ids(length), f"{where}, single boolean, windows array<bigint>"), "edges")
-    again = (
-        edges.select(F.explode("windows").alias("window")).groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    )
-    single = (
-        edges.where("single")
-        .select("doc_id", "text_key", "start", F.posexplode("windows").alias("at", "window"))
-        .join(again, "window")
-        .select("doc_id", "text_key", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("count"))
-    )
-    return whole.unionByName(equal).unionByName(single)
+        equal = mixed.join(classes.where("n > 1").select("content"), "content").select(*whole.columns)
+
+        wanted = (
+            classes.select("one.*", (F.col("n") == 1).alias("single"))
+            .groupBy("doc_id", "text_key")
+            .agg(F.collect_list(F.struct("start", "count", "single")).alias("wanted"))
+        )
+        pieces = (
+            same_text(texts, wanted, "inner")
+            .select("doc_id", "text_key", F.col("text").cast("binary").alias("bytes"), F.explode("wanted").alias("w"))
+            .select(
+                "doc_id",
+                "text_key",
+                "w.start",
+                "w.single",
+                F.expr(f"substring(bytes, int(w.start) + 1, w.count + {length} - 1)").alias("bytes"),
+            )
+        )
+        edges = keep(pieces.mapInArrow(_window_ids(length), f"{where}, single boolean, windows array<bigint>"))
+        again = keep(
+            edges.select(F.explode("windows").alias("window"))
+            .groupBy("window")
+            .agg(F.count("*").alias("n"))
+            .where("n > 1")
+            .select("window")
+        )
+        single = (
+            edges.where("single")
+            .select("doc_id", "text_key", "start", F.posexplode("windows").alias("at", "window"))
+            .join(again, "window")
+            .select("doc_id", "text_key", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("count"))
+        )
+        return stored(whole.unionByName(equal).unionByName(single), "repeated-windows")
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_characters: bool = False) -> DataFrame:
