@@ -151,10 +151,11 @@ def _similarity(words: int):
 def _candidates(texts: DataFrame, keep) -> DataFrame:
     """Pairs of distinct texts to compare: a < b, both text fingerprints."""
     members = texts.select(F.col("text_key").alias("node"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # what is joined by bucket is stored first, so that joins can split large buckets
+    shared = keep(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     members = keep(members.join(shared, "bucket"))
-    company = members.groupBy("node").agg(F.sum("n").alias("company"))
-    members = members.join(company, "node")
+    company = keep(members.groupBy("node").agg(F.sum("n").alias("company")))
+    members = keep(members.join(company, "node"))
     partners = members.groupBy("bucket").agg(
         F.array(
             F.max(F.struct("company", "node"))["node"],
@@ -164,7 +165,7 @@ def _candidates(texts: DataFrame, keep) -> DataFrame:
     )
     return (
         members.select("bucket", "node")
-        .join(partners, "bucket")
+        .join(keep(partners), "bucket")
         .select("node", F.explode(F.array_distinct("partners")).alias("partner"))
         .where("node != partner")
         .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))

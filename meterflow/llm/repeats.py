@@ -190,7 +190,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, q: int = Q) -> DataF
             segments = keep_briefly(
                 texts.mapInArrow(_segments(length, q), f"{where}, count int, bucket bigint, content bigint")
             )
-            shared = (
+            # stored, so that the join below can split a bucket with many members
+            shared = keep_briefly(
                 segments.groupBy("bucket")
                 .agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
                 .where("n > 1")
