@@ -10,8 +10,8 @@ long the signature is.
 
 Texts that agree in all coordinates of a band share a bucket. A bucket is not
 expanded into pairs: each member is compared with three members of it, the one
-with most company over all buckets, the smallest, and a random one that
-differs from band to band. A comparison first uses whole signatures; only
+with most company over all buckets, the smallest, and the first one in a
+random order that differs between buckets. A comparison first uses whole signatures; only
 where these leave a doubt about the threshold are the shingles compared.
 Verified links form classes. Exact copies enter once. Work stays linear in the
 size of a bucket; two similar members are kept apart only if neither they nor
@@ -34,6 +34,9 @@ from meterflow.llm.storage import documents, scratch, stored
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+# Random orders of all texts that give buckets their random member. Few orders
+# keep a large group from repeating nearly the same comparison in every band.
+ORDERS = 4
 SLAB = 1 << 18
 # Signatures settle a comparison that is this far from the threshold: over
 # four standard deviations of the share of equal coordinates.
@@ -160,7 +163,7 @@ def _candidates(texts: DataFrame, keep) -> DataFrame:
         F.array(
             F.max(F.struct("company", "node"))["node"],
             F.min("node"),
-            F.min(F.struct(F.xxhash64("node", "bucket"), "node"))["node"],
+            F.min(F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(ORDERS))), "node"))["node"],
         ).alias("partners")
     )
     return (
