@@ -86,7 +86,7 @@ NUMERIC_PHYSICAL_TYPES = [
     "large_string",
 ]
 TIMESTAMP_PHYSICAL_TYPE = "timestamp[us]"
-TEXT_PHYSICAL_TYPES = ["string", "large_string"]
+TEXT_PHYSICAL_TYPES = ["string"]
 NULL_PHYSICAL_TYPE = "null"
 
 # Bronze layout: (layer column, contract column, layer type). "long" columns

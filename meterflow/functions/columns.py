@@ -65,8 +65,8 @@ def has_fractional_second(c: str | Column) -> Column:
 
 
 def timestamp_text(c: str | Column) -> Column:
-    """Render a timestamp as 'yyyy-MM-dd HH:mm:ss' (fractions dropped)."""
-    return F.date_format(col(c), "yyyy-MM-dd HH:mm:ss")
+    """Render a timestamp as 'yyyy-MM-dd HH:mm:ss' (fractions dropped), in no time zone."""
+    return F.substring(col(c).cast("string"), 1, 19)
 
 
 def parse_timestamp_text(c: str | Column) -> Column:

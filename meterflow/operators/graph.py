@@ -5,7 +5,8 @@ into transition probabilities w(u, v) / W(u)) with the current ranks and sums
 per target node. Rank mass of nodes without outgoing edges is spread evenly
 over all nodes. Every ``check_every`` steps the ranks are checkpointed to
 the shared folder (cutting lineage, surviving lost executors) and the L1
-change is measured; iteration stops below ``tolerance``.
+change is measured; iteration stops below ``tolerance``. Ranks that have not
+settled after ``max_iterations`` steps are an error, never a result.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def pagerank(
             ).first()[0]
             ranks = new
             if change < tolerance:
-                break
+                return ranks.select("node", "rank")
         else:
             ranks = new
-    return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by more than {tolerance} after {max_iterations} steps")

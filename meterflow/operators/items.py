@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from meterflow.operators.sequences import chunked_lag, chunked_lead, chunked_row_number, order_struct
 
@@ -21,8 +21,14 @@ KEY_ATTRIBUTE = "ID"
 
 
 def parse_documents(docs: DataFrame, column: str = "doc") -> DataFrame:
-    """Add ``parsed`` (null when the text is null or not a JSON object of items)."""
-    return docs.withColumn("parsed", F.from_json(F.col(column), DOCUMENT_TYPE, {"mode": "PERMISSIVE"}))
+    """Add ``parsed`` (null when the text is null or not one JSON object of items).
+
+    The text is read as the only element of an array, so anything after the
+    object makes it unparsable.
+    """
+    text = F.concat(F.lit("["), F.col(column), F.lit("]"))
+    parsed = F.from_json(text, ArrayType(DOCUMENT_TYPE), {"mode": "PERMISSIVE"})
+    return docs.withColumn("parsed", F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))))
 
 
 def unwrap_tags(tagged: Column) -> Column:

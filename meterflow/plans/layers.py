@@ -108,8 +108,9 @@ def batch_preview(spark: SparkSession, root: str, month: str | None = None, n: i
     """First ``n`` rows of a month's current batch in a fixed order (schema only for 0)."""
     pipeline = TripPipeline.read(spark, root)
     month = month or latest_landed_month(pipeline)
-    current = pipeline.landing.current_files().where(F.col("file_month") == month).select("file_id")
-    rows = pipeline.landing.trips.join(pipeline.landing.small(current), "file_id", "left_semi")
+    # at most one file per month, pushed into the scan
+    current = pipeline.landing.current_files().where(F.col("file_month") == month).select("file_id").collect()
+    rows = pipeline.landing.trips.where(F.col("file_id").isin([r.file_id for r in current]))
     cols = ["file_id"] + C.TRIP_COLUMNS
     order = [F.col("lpep_pickup_datetime").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in cols if c != "lpep_pickup_datetime"
@@ -123,7 +124,10 @@ def stage_month(spark: SparkSession, root: str, month: str | None = None, stagin
     month = month or latest_landed_month(pipeline)
     url = S.staging_url(spark, staging_url)
     table = C.staging_table_name(month)
-    S.stage_replace(pipeline.staged(month), url, table)
+    accepted = C.batch_month_label(month) in {m for _, m in pipeline.accepted_list()}
+    # a month that was not accepted keeps what an earlier run staged
+    if accepted or table.lower() not in {name.lower() for name, _ in S.list_staging_tables(spark, url)}:
+        S.stage_replace(pipeline.staged(month), url, table)
     return S.scan_staged(spark, url, table)
 
 
@@ -174,12 +178,11 @@ def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_layers(lake: Lake) -> dict[str, str]:
-    """Expose the lake's layer tables to SQL as ``layer.table`` names.
+    """Expose the lake's layer tables to SQL as temporary views ``layer_table``.
 
-    Creates the databases bronze, silver and gold in the session catalog and
-    (re)points each table at its folder. Returns table name -> location.
+    Views belong to the session only: tables of the session catalog, whatever
+    their names, are neither read nor changed. Returns view name -> location.
     """
-    spark = lake.spark
     out = {}
     for table, schema in [
         (C.BRONZE, T.BRONZE_SCHEMA),
@@ -187,17 +190,9 @@ def register_layers(lake: Lake) -> dict[str, str]:
         (C.GOLD_AI, T.BRONZE_SCHEMA),
         (C.GOLD_BI, T.GOLD_BI_SCHEMA),
     ]:
-        layer, name = table
-        full = f"{layer}.{name}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{lake.warehouse}/{layer}'")
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(
-            f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY ({C.PARTITION_COLUMN}) LOCATION '{lake.path(table)}'"
-        )
-        if lake.exists(table):
-            spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-        out[full] = lake.path(table)
+        view = "_".join(table)
+        lake.read(table, schema).createOrReplaceTempView(view)
+        out[view] = lake.path(table)
     return out
 
 
@@ -217,7 +212,7 @@ def layer_sql(
     """Build the layers, register them, and run parameterised SQL against them."""
     _, lake, _ = _build(spark, root)
     register_layers(lake)
-    return spark.sql(text, args=args or {"table": "gold.bi_source", "since": "2022_01"})
+    return spark.sql(text, args=args or {"table": "gold_bi_source", "since": "2022_01"})
 
 
 def incremental_file_ingest(spark: SparkSession, root: str) -> DataFrame:

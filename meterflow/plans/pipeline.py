@@ -167,7 +167,7 @@ _BAD_TYPE_SQL = (
     f"(name IN ({_sql_list(C.NUMERIC_COLUMNS)}) AND NOT (type IN ({_sql_list(C.NUMERIC_PHYSICAL_TYPES)})"
     f" OR (name IN ({_sql_list(C.NULLABLE_COLUMNS)}) AND type = 'null')))"
     f" OR (name IN ({_sql_list(C.TIMESTAMP_COLUMNS)}) AND type <> 'timestamp[us]')"
-    f" OR (name = 'store_and_fwd_flag' AND type NOT IN ('string', 'large_string', 'null'))"
+    f" OR (name = 'store_and_fwd_flag' AND type NOT IN ('string', 'null'))"
 )
 
 GATE_CHECKS_SQL_CTES = f"""

@@ -476,15 +476,20 @@ def stratified_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42)
     """Bernoulli sample: every row (each repeat too) kept independently with ``fraction``.
 
     The same rate applies in every (batch_month, vendorid) stratum, so each
-    stratum's sample size concentrates around n * fraction. With the same
-    seed and the same input files the same rows are drawn.
+    stratum's sample size concentrates around n * fraction. A row is drawn by
+    a hash of the seed, its file's name and its place in that file, so the same
+    seed and input files give the same rows however the scan is split.
+    ``silver`` must be derived from files without a shuffle.
     """
-    return silver.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return silver.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
 
 
 def stratified_trip_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Reproducible 1% sample of silver trips at the same rate in every month and vendor."""
-    return stratified_sample(TripPipeline.read(spark, root).silver(), fraction, seed)
+    pipeline = TripPipeline.read(spark, root)
+    months = [month for _, month in pipeline.accepted_list()]
+    return stratified_sample(pipeline.silver(months), fraction, seed)
 
 
 # ---------------------------------------------------------------------------

@@ -49,29 +49,27 @@ class Lake:
         # The partition column comes back last; restore the table's column order.
         return reader.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
-    def _partition_exists(self, table: tuple[str, str], month: str) -> bool:
+    def _partition_files(self, table: tuple[str, str], month: str) -> set[str]:
+        """Names of the files of one month's partition; none if it doesn't exist."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.month_path(table, month))
-        return p.getFileSystem(conf).exists(p)
+        fs = p.getFileSystem(conf)
+        return {f.getPath().getName() for f in fs.listStatus(p)} if fs.exists(p) else set()
 
     def replace_months(self, df: DataFrame, table: tuple[str, str], months: Iterable[str]) -> None:
         """Replace each listed month's partition with the matching rows of ``df``.
 
-        Months that already exist are first overwritten with no rows (a tiny
-        job each, only on reloads), then all months are written in ONE job
-        with dynamic partition overwrite. A month whose new content is empty
-        therefore ends up empty instead of keeping its old rows, and months
-        not listed are never touched. A crash in between leaves a month empty;
-        rerunning the load repairs it.
+        All months are written in ONE job with dynamic partition overwrite,
+        which swaps a partition only once its new files are complete; if the
+        write fails, the old rows stay. A month that existed and got no new
+        rows still has its old files afterwards and is then overwritten with
+        no rows. Months not listed are never touched.
         """
         months = sorted(set(months))
         if not months:
             return
-        empty = df.limit(0).drop(C.PARTITION_COLUMN)
-        for m in months:
-            if self._partition_exists(table, m):
-                empty.write.mode("overwrite").parquet(self.month_path(table, m))
+        before = {m: self._partition_files(table, m) for m in months}
         (
             df.where(F.col(C.PARTITION_COLUMN).isin(months))
             .write.mode("overwrite")
@@ -79,6 +77,9 @@ class Lake:
             .partitionBy(C.PARTITION_COLUMN)
             .parquet(self.path(table))
         )
+        for m in months:
+            if before[m] and before[m] == self._partition_files(table, m):
+                df.limit(0).drop(C.PARTITION_COLUMN).write.mode("overwrite").parquet(self.month_path(table, m))
 
     def append(self, df: DataFrame, table: tuple[str, str], partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")

@@ -61,9 +61,10 @@ def ingest_batch(lake: Lake, trips: DataFrame, files: DataFrame, batch_id: int)
     if n_files == 0:
         return
     small = bounded_broadcast(files.select("file_id"), n_files)
-    rows = trips.join(small, "file_id", "left_semi")
+    ids = [r.file_id for r in files.select("file_id").collect()]
+    rows = trips.where(F.col("file_id").isin(ids)).join(small, "file_id", "left_semi")
     checks = materialize(Q.gate_checks(files, rows))
-    record_validation(lake, checks)
+    record_validation(lake, checks, run_id=f"landing-{batch_id}")
     verdicts = Q.gate_verdicts(checks).select("file_id", "status")
     judged = files.join(verdicts, "file_id").withColumn("batch_month", F.regexp_replace("file_month", "-", "_"))
     current = (
@@ -71,8 +72,9 @@ def ingest_batch(lake: Lake, trips: DataFrame, files: DataFrame, batch_id: int)
         .groupBy("batch_month")
         .agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
     )
-    months = [r.batch_month for r in current.collect()]
-    batch_rows = trips.join(bounded_broadcast(current, n_files), "file_id")
+    loaded = current.collect()
+    months = [r.batch_month for r in loaded]
+    batch_rows = trips.where(F.col("file_id").isin([r.file_id for r in loaded])).join(bounded_broadcast(current, n_files), "file_id")
     replace_layers(lake, T.bronze_rows(batch_rows, "batch_month"), months)
     log = judged.select(
         "file_id",

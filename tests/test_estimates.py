@@ -43,13 +43,19 @@ def test_approximate_quantiles_and_routes_within_stated_error(spark, mid_root):
 def test_stratified_sample_bounds_and_reproducibility(spark, mid_root):
     silver = TripPipeline.read(spark, mid_root).silver()
     f = 0.1
-    sample = reports.stratified_sample(silver, f, seed=11)
+    sample = reports.stratified_trip_sample(spark, mid_root, f, seed=11)
     counts = {(r.batch_month, r.vendorid): r["count"] for r in silver.groupBy("batch_month", "vendorid").count().collect()}
     got = {(r.batch_month, r.vendorid): r["count"] for r in sample.groupBy("batch_month", "vendorid").count().collect()}
     for key, n in counts.items():
         assert abs(got.get(key, 0) - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
-    again = reports.stratified_sample(TripPipeline.read(spark, mid_root).silver(), f, seed=11)
-    assert sample.exceptAll(again).count() == 0 and again.exceptAll(silver).count() == 0
+    rows = sorted(map(str, sample.collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        again = reports.stratified_trip_sample(spark, mid_root, f, seed=11)
+        assert rows == sorted(map(str, again.collect())) and again.exceptAll(silver).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_model_quality_on_held_out_months(spark, mid_root, scratch):

@@ -25,11 +25,11 @@ T0 = dt.datetime(2023, 1, 1, 8, 0)
 
 
 def sample(spark):
-    d1 = json.dumps({"Item1": item(ID="1", Name="Ali", Age="30"), "Item2": item(ID="2", Name="Sara", Age="20")})
-    d2 = json.dumps({"Item10": item(ID="1", Name="Ali"), "Item2": {"ID": {"N": "3"}, "Name": {"S": " Émile "}}})
+    d1 = json.dumps({"Item1": item(ID="1", Name="Noor", Age="41"), "Item2": item(ID="2", Name="Tomas", Age="36")})
+    d2 = json.dumps({"Item10": item(ID="1", Name="Noor"), "Item2": {"ID": {"N": "3"}, "Name": {"S": " Émile "}}})
     d3 = json.dumps({"Item1": item(Name="no id")}, indent=2)
     d4 = '{"Item1": {"ID": {"S": "9"}'
-    d5 = json.dumps({"Item1": item(ID="1", Name="Ali")})
+    d5 = json.dumps({"Item1": item(ID="1", Name="Noor")})
     return docs(
         spark,
         [
@@ -55,8 +55,8 @@ def test_load_replaces_whole_items_in_write_order(spark, scratch):
     lake = Lake(spark, scratch)
     out = {r.item_id: r for r in load_items(lake, sample(spark)).collect()}
     assert set(out) == {"1", "2", "3"}
-    assert out["1"].attributes == {"ID": "1", "Name": "Ali"} and out["1"].doc_id == 6
-    assert out["2"].attributes == {"ID": "2", "Name": "Sara", "Age": "20"}
+    assert out["1"].attributes == {"ID": "1", "Name": "Noor"} and out["1"].doc_id == 6
+    assert out["2"].attributes == {"ID": "2", "Name": "Tomas", "Age": "36"}
     bad = {(r.doc_id, r.reason) for r in lake.spark.read.parquet(lake.path(("items", "quarantine"))).collect()}
     assert bad == {(3, "missing_id"), (4, "unparsable_document"), (5, "null_document")}
 

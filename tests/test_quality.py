@@ -21,13 +21,13 @@ def verdict(spark, folder, trips, names=None, types=None):
 
 
 def test_non_negative_mostly_threshold(spark):
-    df = spark.createDataFrame([(v,) for v in [-3, 1, -20, 0, 40]], "some_negative bigint")
-    ok = Q.evaluate_expectations(df, [Q.Expectation("non_negative", "some_negative", 0.6)]).first()
-    strict = Q.evaluate_expectations(df, [Q.Expectation("non_negative", "some_negative", 0.61)]).first()
+    df = spark.createDataFrame([(v,) for v in [-3, 1, -20, 0, 40]], "balance bigint")
+    ok = Q.evaluate_expectations(df, [Q.Expectation("non_negative", "balance", 0.6)]).first()
+    strict = Q.evaluate_expectations(df, [Q.Expectation("non_negative", "balance", 0.61)]).first()
     assert ok.success and not strict.success
     assert (ok.unexpected_count, ok.unexpected_percent) == (2, 40.0)
-    fine = spark.createDataFrame([(v,) for v in [3, 4, 5, 100, 300]], "all_non_negative bigint")
-    assert Q.evaluate_expectations(fine, [Q.Expectation("non_negative", "all_non_negative")]).first().success
+    fine = spark.createDataFrame([(v,) for v in [0, 7, 12]], "mileage bigint")
+    assert Q.evaluate_expectations(fine, [Q.Expectation("non_negative", "mileage")]).first().success
 
 
 def test_custom_rule_is_called_by_name(spark):
