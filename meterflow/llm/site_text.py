@@ -114,15 +114,13 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     rows = pages.select(
         "page_id", "url", "html", url_host(F.col("url")).alias("host"), F.xxhash64("page_id", "url", "html").alias("page_key")
     )
-    read = stored(
-        rows.mapInArrow(
-            _read,
-            f"page_id {ids['page_id']}, url {ids['url']}, host string, page_key bigint, blocks array<string>, "
-            "trees array<struct<id:bigint,first:int,last:int>>",
-        ),
-        "page-parts",
+    # pages are read twice: their text is larger on disk than the time this takes is worth
+    read = rows.mapInArrow(
+        _read,
+        f"page_id {ids['page_id']}, url {ids['url']}, host string, page_key bigint, blocks array<string>, "
+        "trees array<struct<id:bigint,first:int,last:int>>",
     )
-    trees = read.select("host", "page_key", F.explode(F.array_distinct("trees.id")).alias("tree"))
+    trees = stored(read.select("host", "page_key", F.explode(F.array_distinct("trees.id")).alias("tree")), "page-trees")
     template = trees.groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     found = (
         trees.join(template.select("host", "tree"), ["host", "tree"])
