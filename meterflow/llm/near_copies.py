@@ -9,13 +9,16 @@ similarity. All darts of a text come from one pass over its shingles, however
 long the signature is.
 
 Texts that agree in all coordinates of a band share a bucket. A bucket is not
-expanded into pairs: each member is compared with three members of it, the one
-with most company over all buckets, the smallest, and the first one in a
-random order that differs between buckets. A comparison first uses whole signatures; only
-where these leave a doubt about the threshold are the shingles compared.
-Verified links form classes. Exact copies enter once. Work stays linear in the
-size of a bucket; two similar members are kept apart only if neither they nor
-anything between them is linked through a partner in any of their buckets.
+expanded into pairs. A first pass over a few bands compares each member with
+three others of its bucket, which joins most of a large group into one class.
+Later passes look at all bands but only at buckets that still hold several
+classes: one member of each class, drawn anew in every bucket and pass, is
+compared with those of three classes. Passes go on until one finds no link.
+Links within a class are never looked for, as they would change nothing.
+A comparison first uses whole signatures; only where these leave a doubt about
+the threshold are the shingles compared. Exact copies enter once. Buckets of up
+to three classes have all of them compared; in a larger one, two similar texts
+stay apart only if no bucket of any pass picks them and nothing links them.
 """
 
 from __future__ import annotations
@@ -34,9 +37,9 @@ from meterflow.llm.storage import documents, scratch, stored
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-# Random orders of all texts that give buckets their random member. Few orders
-# keep a large group from repeating nearly the same comparison in every band.
-ORDERS = 4
+# Bands of the first pass. Similar texts rarely differ in all of them, and what
+# they miss is left to the later passes.
+FIRST_BANDS = 4
 SLAB = 1 << 18
 # Signatures settle a comparison that is this far from the threshold: over
 # four standard deviations of the share of equal coordinates.
@@ -151,31 +154,66 @@ def _similarity(words: int):
     return run
 
 
-def _candidates(texts: DataFrame, keep) -> DataFrame:
-    """Pairs of distinct texts to compare: a < b, both text fingerprints."""
-    members = texts.select(F.col("text_key").alias("node"), F.explode("bands").alias("bucket"))
+def _candidates(members: DataFrame, turn: int, keep) -> DataFrame:
+    """Pairs of texts of different classes to compare: a < b, both text fingerprints.
+
+    ``members`` has node, root (its class so far) and bands.
+    """
+    drawn = F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node"))["node"]
     # what is joined by bucket is stored first, so that joins can split large buckets
-    shared = keep(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-    members = keep(members.join(shared, "bucket"))
-    company = keep(members.groupBy("node").agg(F.sum("n").alias("company")))
-    members = keep(members.join(company, "node"))
-    partners = members.groupBy("bucket").agg(
-        F.array(
-            F.max(F.struct("company", "node"))["node"],
-            F.min("node"),
-            F.min(F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(ORDERS))), "node"))["node"],
-        ).alias("partners")
+    classes = keep(
+        members.select("node", "root", F.explode("bands").alias("bucket")).groupBy("bucket", "root").agg(drawn.alias("node"))
+    )
+    own = F.struct("root", "node")
+    partners = classes.groupBy("bucket").agg(
+        F.min(own).alias("low"),
+        F.max(own).alias("high"),
+        F.min(F.struct(F.xxhash64("root", "bucket", F.lit(turn)), own.alias("own")))["own"].alias("any"),
     )
     return (
-        members.select("bucket", "node")
-        .join(keep(partners), "bucket")
-        .select("node", F.explode(F.array_distinct("partners")).alias("partner"))
-        .where("node != partner")
-        .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
+        classes.join(keep(partners.where("low.root != high.root")), "bucket")
+        .select("root", "node", F.explode(F.array("low", "high", "any")).alias("partner"))
+        .where("root != partner.root")
+        .select(F.least("node", "partner.node").alias("a"), F.greatest("node", "partner.node").alias("b"))
         .distinct()
     )
 
 
+def _with_side(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """Add ``column`` of both texts of each pair as column_a and column_b."""
+    for side in ("a", "b"):
+        pairs = pairs.join(values.select(F.col("text_key").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
+
+
+def _text_links(texts: DataFrame, distinct: DataFrame, similarity: float, words: int, keep) -> DataFrame:
+    """Links between similar texts (a, b), enough to join each class."""
+    links = distinct.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0)
+    apart, turn = links, 0
+    members = distinct.select(
+        F.col("text_key").alias("node"), F.col("text_key").alias("root"), F.slice("bands", 1, FIRST_BANDS).alias("bands")
+    )
+    while True:
+        pairs = _candidates(members, turn, keep).join(apart, ["a", "b"], "left_anti")
+        pairs = _with_side(pairs, distinct, "signature").mapInArrow(_agreement, "a bigint, b bigint, share double")
+        pairs = keep(pairs.where(F.col("share") >= similarity - DOUBT))
+        doubtful = pairs.where(F.col("share") < similarity + DOUBT)
+        asked = doubtful.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+        asked = keep(distinct.select("doc_id", "text_key").join(asked, "text_key"))
+        wanted = keep(same_text(texts, asked, "left_semi").dropDuplicates(["text_key"]))
+        settled = keep(_with_side(doubtful, wanted, "text").mapInArrow(_similarity(words), "a bigint, b bigint, share double"))
+        found = pairs.where(F.col("share") >= similarity + DOUBT).union(settled.where(F.col("share") >= similarity))
+        found = keep(found.select("a", "b"))
+        if turn and found.isEmpty():
+            return links
+        links = links.union(found)
+        apart = apart.union(settled.where(F.col("share") < similarity).select("a", "b"))
+        roots = connected_components(links)
+        members = distinct.select(F.col("text_key").alias("node"), "bands").join(roots, "node", "left")
+        members = members.withColumn("root", F.coalesce("root", "node"))
+        turn += 1
+
+
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
     """The class of near copies that each document belongs to.
 
@@ -198,22 +236,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, words: in
                 F.first("signature").alias("signature"),
             )
         )
-        pairs = _candidates(distinct, keep)
-        for side in ("a", "b"):
-            own = distinct.select(F.col("text_key").alias(side), F.col("signature").alias(f"signature_{side}"))
-            pairs = pairs.join(own, side)
-        pairs = pairs.mapInArrow(_agreement, "a bigint, b bigint, share double")
-        pairs = keep(pairs.where(F.col("share") >= similarity - DOUBT))
-        clear = pairs.where(F.col("share") >= similarity + DOUBT)
-        doubtful = pairs.where(F.col("share") < similarity + DOUBT)
-        asked = doubtful.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-        asked = asked.join(distinct.select("doc_id", "text_key"), "text_key")
-        wanted = keep(same_text(texts, asked, "left_semi").dropDuplicates(["text_key"]))
-        for side in ("a", "b"):
-            own = wanted.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}"))
-            doubtful = doubtful.join(own, side)
-        settled = doubtful.mapInArrow(_similarity(words), "a bigint, b bigint, share double")
-        roots = connected_components(clear.union(settled.where(F.col("share") >= similarity)))
+        roots = connected_components(_text_links(texts, distinct, similarity, words, keep))
 
     keys = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     keys = keys.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
