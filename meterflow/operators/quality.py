@@ -217,6 +217,31 @@ def schema_contract(manifest: DataFrame, names: str = "column_names", types: str
     )
 
 
+def strict_type_deviations(manifest: DataFrame, names: str = "column_names", types: str = "column_types") -> DataFrame:
+    """Contract columns whose physical type is not exactly the contract's.
+
+    Nothing is converted: one row per file and place (from 1) of a contract
+    column with another type, or with none. ``convertible`` tells whether
+    ``schema_contract`` would accept the type.
+    """
+    places = manifest.select("file_id", F.posexplode(F.arrays_zip(F.col(names).alias("n"), F.col(types).alias("t"))))
+    name, found = F.col("col.n"), F.col("col.t")
+    required = (
+        F.when(name.isin(C.TIMESTAMP_COLUMNS), C.TIMESTAMP_PHYSICAL_TYPE)
+        .when(name.isin(C.TEXT_COLUMNS), C.TEXT_PHYSICAL_TYPES[0])
+        .when(name.isin(C.NUMERIC_COLUMNS), "double")
+    )
+    exact = (found == required) | (name.isin(C.TEXT_COLUMNS) & (found == C.NULL_PHYSICAL_TYPE))
+    return places.where(required.isNotNull() & ~F.coalesce(exact, F.lit(False))).select(
+        "file_id",
+        (F.col("pos") + 1).cast("long").alias("position"),
+        name.alias("column_name"),
+        required.alias("required_type"),
+        found.alias("found_type"),
+        F.coalesce(~_bad_type(name, found), F.lit(False)).alias("convertible"),
+    )
+
+
 def columns_exact(names: str = "column_names") -> Column:
     """Exactly the 20 contract names, each once."""
     contract = F.array_sort(F.array(*[F.lit(c) for c in C.TRIP_COLUMNS]))

@@ -9,6 +9,7 @@ against the same folder and checkpoints processes only new records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from meterflow.session import fresh_dir
@@ -95,7 +96,6 @@ def stream_zone_sessions(spark: SparkSession, root: str) -> DataFrame:
 def stream_trip_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score each streamed trip with the stored tip-rate model, once per trip."""
     from pyspark.ml import PipelineModel
-    from pyspark.sql import functions as F
 
     from meterflow.plans.models import split_months, train_tip_rate_model, trip_features
     from meterflow.plans.pipeline import TripPipeline
@@ -128,6 +128,15 @@ def trip_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return lake.read("trip_quarantine", S.QUARANTINE_SCHEMA).drop("batch_id")
 
 
+def stream_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Undecodable broker records per partition and reason, with the offsets to inspect."""
+    return trip_message_quarantine(spark, root).groupBy("kafka_partition", "reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the view trip_messages.
 

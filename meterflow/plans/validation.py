@@ -17,6 +17,7 @@ from meterflow.plans.pipeline import _BAD_TYPE_SQL, GATE_CHECKS_SQL_CTES, TripPi
 from meterflow.session import fresh_dir
 from meterflow.sources.lake import Lake
 from meterflow.sources.landing import Landing
+from meterflow.sources.suites import load_suite, save_suite
 
 
 def schema_contract_check(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +70,41 @@ def run_expectation_suite(spark: SparkSession, root: str, suite: str = "saved")
     return res.select("file_id", *Q.RESULT_COLUMNS, "suite_success")
 
 
+def strict_type_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed columns whose physical type is not exactly the contract's, before any conversion."""
+    return Q.strict_type_deviations(Landing.read(spark, root).manifest)
+
+
+def suite_report(trips: DataFrame, suite: list[Q.Expectation], files: DataFrame) -> DataFrame:
+    """Per landed file: rules evaluated and passed, and the failed ones as 'rule:column'."""
+    results = Q.evaluate_expectations(trips, suite, by=["file_id"], groups=files)
+    failed = F.when(~F.col("success"), F.concat_ws(":", "rule", "column_name"))
+    return (
+        results.groupBy("file_id")
+        .agg(
+            F.count(F.lit(1)).alias("evaluated"),
+            F.count_if("success").alias("successful"),
+            F.array_sort(F.collect_list(failed)).alias("failed_rules"),
+        )
+        .select(
+            "file_id",
+            "evaluated",
+            "successful",
+            (F.col("successful") * 100.0 / F.col("evaluated")).alias("success_percent"),
+            "failed_rules",
+            (F.size("failed_rules") == 0).alias("success"),
+        )
+    )
+
+
+def saved_suite_replay(spark: SparkSession, root: str, name: str = "monthly_files") -> DataFrame:
+    """Save the notebook suite under a name, load it by that name and run it on every landed file."""
+    folder = fresh_dir(spark, "suites")
+    save_suite(spark, folder, name, Q.NOTEBOOK_SUITE)
+    landing = Landing.read(spark, root)
+    return suite_report(landing.trips, load_suite(spark, folder, name), _files(landing))
+
+
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, NaN, negatives, zeros, min and max of every numeric column per file."""
     landing = Landing.read(spark, root)
@@ -198,6 +234,41 @@ DATETIME_FORMAT_EXPECTATION_SQL = _RULE_RESULT.format(
     )
 )
 
+STRICT_TYPE_CHECK_SQL = f"""
+WITH places AS (
+    SELECT file_id, unnest(range(1, len(column_names) + 1)) AS position, column_names, column_types FROM landing_files
+),
+typed AS (
+    SELECT file_id, position, column_names[position] AS name, column_types[position] AS type,
+           CASE WHEN column_names[position] IN ({_sql_list(C.TIMESTAMP_COLUMNS)}) THEN 'timestamp[us]'
+                WHEN column_names[position] = 'store_and_fwd_flag' THEN 'string' ELSE 'double' END AS required_type
+    FROM places WHERE column_names[position] IN ({_sql_list(C.TRIP_COLUMNS)})
+)
+SELECT file_id, position, name AS column_name, required_type, type AS found_type,
+       type IS NOT NULL AND NOT ({_BAD_TYPE_SQL}) AS convertible
+FROM typed
+WHERE type IS DISTINCT FROM required_type AND NOT (name = 'store_and_fwd_flag' AND type IS NOT DISTINCT FROM 'null')
+"""
+
+SAVED_SUITE_REPLAY_SQL = """
+WITH failures AS (
+    SELECT l.file_id,
+           list_filter([
+               CASE WHEN count(*) FILTER (WHERE microsecond(lpep_dropoff_datetime) % 1000000 <> 0) > 0
+                    THEN 'datetime_format:lpep_dropoff_datetime' END,
+               CASE WHEN count(*) FILTER (WHERE microsecond(lpep_pickup_datetime) % 1000000 <> 0) > 0
+                    THEN 'datetime_format:lpep_pickup_datetime' END,
+               CASE WHEN count(*) FILTER (WHERE passenger_count < 0) > 0 THEN 'non_negative:passenger_count' END,
+               CASE WHEN count(*) FILTER (WHERE tolls_amount < 0) > 0 THEN 'non_negative:tolls_amount' END,
+               CASE WHEN count(*) FILTER (WHERE trip_distance < 0) > 0 THEN 'non_negative:trip_distance' END
+           ], lambda x: x IS NOT NULL) AS failed_rules
+    FROM landing_files l LEFT JOIN trip_records t USING (file_id) GROUP BY l.file_id
+)
+SELECT file_id, 5 AS evaluated, 5 - len(failed_rules) AS successful, (5 - len(failed_rules)) * 20.0 AS success_percent,
+       failed_rules, len(failed_rules) = 0 AS success
+FROM failures
+"""
+
 COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
     f"""SELECT l.file_id, '{c}' AS column_name, count(t.file_id) AS row_count,
        count(t.file_id) FILTER (WHERE t.{c} IS NULL) AS null_count,

@@ -15,6 +15,8 @@ CASES = [
     (validation.non_negative_expectation, validation.NON_NEGATIVE_EXPECTATION_SQL),
     (validation.datetime_format_expectation, validation.DATETIME_FORMAT_EXPECTATION_SQL),
     (validation.column_profile, validation.COLUMN_PROFILE_SQL),
+    (validation.strict_type_check, validation.STRICT_TYPE_CHECK_SQL),
+    (validation.saved_suite_replay, validation.SAVED_SUITE_REPLAY_SQL),
     (layers.bronze_accumulate, layers.BRONZE_ACCUMULATE_SQL),
     (layers.silver_cleaned, layers.SILVER_CLEANED_SQL),
     (layers.gold_ai_source, layers.GOLD_AI_SOURCE_SQL),

@@ -10,6 +10,7 @@ from builder import TYPES, landed_file, trip, write_root
 from meterflow import contract as C
 from meterflow.operators import quality as Q
 from meterflow.plans.pipeline import TripPipeline
+from meterflow.sources.suites import load_suite, save_suite
 
 LANDED = dt.datetime(2023, 3, 2, 7, 0)
 
@@ -79,6 +80,29 @@ def test_physical_types(spark, scratch):
     assert verdict(spark, scratch + "/c", [trip()], types=ehail_null)[0] == "accepted"
 
 
+def test_saved_suite_is_loaded_by_name(spark, scratch):
+    first = [Q.Expectation("non_negative", "fare_amount", 0.9)]
+    second = [Q.Expectation("datetime_format", "lpep_pickup_datetime"), Q.Expectation("non_negative", "extra", 0.5)]
+    save_suite(spark, scratch + "/suites", "fares", first)
+    save_suite(spark, scratch + "/suites", "other", second)
+    assert load_suite(spark, scratch + "/suites", "fares") == first
+    save_suite(spark, scratch + "/suites", "fares", second)
+    assert load_suite(spark, scratch + "/suites", "fares") == second
+    with pytest.raises(KeyError):
+        load_suite(spark, scratch + "/suites", "never saved")
+    with pytest.raises(KeyError):
+        save_suite(spark, scratch + "/suites", "fares", [Q.Expectation("no_such_rule", "extra")])
+
+
+def test_strict_types_report_places_without_a_type(spark):
+    manifest = spark.createDataFrame(
+        [(1, ["extra", "VendorID", "cbd_fee", "store_and_fwd_flag", "mta_tax"], ["double", "int64", "int64", "null"])],
+        "file_id bigint, column_names array<string>, column_types array<string>",
+    )
+    rows = [tuple(r) for r in Q.strict_type_deviations(manifest).orderBy("position").collect()]
+    assert rows == [(1, 2, "VendorID", "double", "int64", True), (1, 5, "mta_tax", "double", None, False)]
+
+
 def test_schema_contract_lists(spark, scratch):
     names = [c for c in C.TRIP_COLUMNS if c != "extra"] + ["cbd_fee"]
     types = [("timestamp[ns]" if n == "lpep_pickup_datetime" else TYPES.get(n, "double")) for n in names]

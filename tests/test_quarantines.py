@@ -37,16 +37,19 @@ def test_trip_message_quarantine_matches_python_decoding(spark, mid_root):
             body = json.loads(value)
         except ValueError:
             body = None
-        ok = (
-            isinstance(body, dict)
-            and body.get("trip_key") is not None
-            and _time_ok(body.get("pickup_datetime"))
-            and _time_ok(body.get("dropoff_datetime"))
-        )
-        if not ok:
-            expected[(part, offset)] = "undecodable"
+        if not isinstance(body, dict):
+            expected[(part, offset)] = "invalid_json"
+        elif body.get("trip_key") is None:
+            expected[(part, offset)] = "missing_key"
+        elif not (_time_ok(body.get("pickup_datetime")) and _time_ok(body.get("dropoff_datetime"))):
+            expected[(part, offset)] = "bad_time"
     got = {(r.kafka_partition, r.msg_offset): r.reason for r in stream_jobs.trip_message_quarantine(spark, mid_root).collect()}
     assert got == expected
+    groups = {}
+    for (part, offset), reason in expected.items():
+        groups.setdefault((part, reason), []).append(offset)
+    summary = {tuple(r) for r in stream_jobs.stream_quarantine_summary(spark, mid_root).collect()}
+    assert summary == {(*key, len(at), min(at), max(at)) for key, at in groups.items()}
 
 
 def test_item_rejections_match_python_parsing(spark, mid_root):
