@@ -9,16 +9,17 @@ similarity. All darts of a text come from one pass over its shingles, however
 long the signature is.
 
 Texts that agree in all coordinates of a band share a bucket. A bucket is not
-expanded into pairs. A first pass over a few bands compares each member with
-three others of its bucket, which joins most of a large group into one class.
-Later passes look at all bands but only at buckets that still hold several
-classes: one member of each class, drawn anew in every bucket and pass, is
-compared with those of three classes. Passes go on until one finds no link.
-Links within a class are never looked for, as they would change nothing.
-A comparison first uses whole signatures; only where these leave a doubt about
-the threshold are the shingles compared. Exact copies enter once. Buckets of up
-to three classes have all of them compared; in a larger one, two similar texts
-stay apart only if no bucket of any pass picks them and nothing links them.
+expanded into pairs. The first pass looks at a few bands and compares each
+member with three others of its bucket, first of all the one with most company
+over all buckets: the original of many edited copies, which may be similar to
+it only. This joins most of a large group into one class. Later passes look at all bands, and only for links between classes.
+The second one compares all members of small buckets, under four comparisons a
+member. In larger buckets, one member of each class, the one with most company
+or one drawn anew, is compared with those of three classes. A comparison first uses
+whole signatures; only where these leave a doubt about the threshold are the
+shingles compared. Exact copies enter once. Like the number of bands, the
+number of passes sets the recall: two similar texts that share large buckets
+only stay apart if no pass picks them in any and no other text links them.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ BANDS, ROWS = 25, 5
 # Bands of the first pass. Similar texts rarely differ in all of them, and what
 # they miss is left to the later passes.
 FIRST_BANDS = 4
+PASSES = 3
+# Members of a bucket that is compared as a whole.
+SMALL_BUCKET = 8
 SLAB = 1 << 18
 # Signatures settle a comparison that is this far from the threshold: over
 # four standard deviations of the share of equal coordinates.
@@ -135,40 +139,69 @@ def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return common / max(1, int(a[1].sum() + b[1].sum()) - common)
 
 
-def _similarity(words: int):
-    def counts(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        data, offsets = text_buffer(column)
-        return [
-            np.unique(shingle_ids(*word_ids(data, offsets[i : i + 2]), words)[0], return_counts=True)
-            for i in range(len(column))
-        ]
+def _shingle_lists(words: int):
+    """Map texts to the sorted fingerprints of their shingles, repeats included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, len(batch), 100):
-                part = batch.slice(low, 100)
-                pairs = zip(counts(part.column("text_a")), counts(part.column("text_b")), strict=True)
-                share = pa.array([weighted_similarity(a, b) for a, b in pairs], pa.float64())
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), share], ["a", "b", "share"])
+            data, offsets = text_buffer(batch.column("text"))
+            for low, high in row_slabs(offsets, SLAB):
+                ids, rows = shingle_ids(*word_ids(data, offsets[low : high + 1]), words)
+                ids = ids[np.lexsort((ids, rows))]
+                ends = np.cumsum(np.bincount(rows, minlength=high - low))
+                lists = pa.array([part.tobytes() for part in np.split(ids, ends[:-1])], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_key").slice(low, high - low), lists], ["text_key", "shingles"]
+                )
 
     return run
 
 
+def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Map pairs of shingle lists to their weighted similarity."""
+    for batch in batches:
+        left, right = (
+            [np.unique(np.frombuffer(v.as_buffer(), np.uint64), return_counts=True) for v in batch.column(c)]
+            for c in ("shingles_a", "shingles_b")
+        )
+        share = pa.array([weighted_similarity(a, b) for a, b in zip(left, right, strict=True)], pa.float64())
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), share], ["a", "b", "share"])
+
+
+def _bucket_members(distinct: DataFrame, keep) -> DataFrame:
+    """Members of all buckets that hold several different texts.
+
+    Returns node, band, bucket, size (of the bucket) and company (the sizes of
+    all buckets of the node together).
+    """
+    members = distinct.select(F.col("text_key").alias("node"), F.posexplode("bands").alias("band", "bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # what is joined by bucket is stored first, so that joins can split large buckets
+    members = keep(members.join(keep(shared), "bucket"))
+    return keep(members.join(keep(members.groupBy("node").agg(F.sum("size").alias("company"))), "node"))
+
+
+def _small_bucket_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that share a small bucket: a < b."""
+    small = members.where(F.col("size") <= SMALL_BUCKET)
+    left = small.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    right = small.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    return left.join(right, "bucket").where("a < b and root_a != root_b").select("a", "b").distinct()
+
+
 def _candidates(members: DataFrame, turn: int, keep) -> DataFrame:
     """Pairs of texts of different classes to compare: a < b, both text fingerprints.
 
-    ``members`` has node, root (its class so far) and bands.
+    ``members`` has node, root (its class so far), bucket and company. The
+    last pass draws the member that stands for a class; the others take the one
+    with most company.
     """
-    drawn = F.min(F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node"))["node"]
-    # what is joined by bucket is stored first, so that joins can split large buckets
-    classes = keep(
-        members.select("node", "root", F.explode("bands").alias("bucket")).groupBy("bucket", "root").agg(drawn.alias("node"))
-    )
-    own = F.struct("root", "node")
+    member = F.struct("company", "node")
+    drawn = F.min_by(member, F.xxhash64("node", "bucket")) if turn == PASSES - 1 else F.max(member)
+    classes = keep(members.groupBy("bucket", "root").agg(drawn.alias("member")).select("bucket", "root", "member.*"))
+    own = F.struct("company", "node", "root")
     partners = classes.groupBy("bucket").agg(
-        F.min(own).alias("low"),
-        F.max(own).alias("high"),
-        F.min(F.struct(F.xxhash64("root", "bucket", F.lit(turn)), own.alias("own")))["own"].alias("any"),
+        F.min(own).alias("low"), F.max(own).alias("high"), F.min_by(own, F.xxhash64("root", "bucket", F.lit(turn))).alias("any")
     )
     return (
         classes.join(keep(partners.where("low.root != high.root")), "bucket")
@@ -188,30 +221,30 @@ def _with_side(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
 
 def _text_links(texts: DataFrame, distinct: DataFrame, similarity: float, words: int, keep) -> DataFrame:
     """Links between similar texts (a, b), enough to join each class."""
-    links = distinct.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0)
-    apart, turn = links, 0
-    members = distinct.select(
-        F.col("text_key").alias("node"), F.col("text_key").alias("root"), F.slice("bands", 1, FIRST_BANDS).alias("bands")
-    )
-    while True:
-        pairs = _candidates(members, turn, keep).join(apart, ["a", "b"], "left_anti")
-        pairs = _with_side(pairs, distinct, "signature").mapInArrow(_agreement, "a bigint, b bigint, share double")
+    members = _bucket_members(distinct, keep)
+    nodes = keep(members.select(F.col("node").alias("text_key")).distinct().join(distinct, "text_key"))
+    shared = same_text(texts, nodes.select("doc_id", "text_key"), "left_semi").dropDuplicates(["text_key"])
+    lists = keep(shared.select("text_key", "text").mapInArrow(_shingle_lists(words), "text_key bigint, shingles binary"))
+
+    links = nodes.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0)
+    apart = links
+    classes = members.where(F.col("band") < FIRST_BANDS).withColumn("root", F.col("node"))
+    for turn in range(PASSES):
+        if turn:
+            roots = connected_components(links)
+            classes = keep(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        pairs = _candidates(classes.where(F.col("size") > SMALL_BUCKET) if turn else classes, turn, keep)
+        if turn == 1:
+            pairs = pairs.union(_small_bucket_pairs(classes)).distinct()
+        pairs = pairs.join(apart, ["a", "b"], "left_anti")
+        pairs = _with_side(pairs, nodes, "signature").mapInArrow(_agreement, "a bigint, b bigint, share double")
         pairs = keep(pairs.where(F.col("share") >= similarity - DOUBT))
-        doubtful = pairs.where(F.col("share") < similarity + DOUBT)
-        asked = doubtful.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-        asked = keep(distinct.select("doc_id", "text_key").join(asked, "text_key"))
-        wanted = keep(same_text(texts, asked, "left_semi").dropDuplicates(["text_key"]))
-        settled = keep(_with_side(doubtful, wanted, "text").mapInArrow(_similarity(words), "a bigint, b bigint, share double"))
-        found = pairs.where(F.col("share") >= similarity + DOUBT).union(settled.where(F.col("share") >= similarity))
-        found = keep(found.select("a", "b"))
-        if turn and found.isEmpty():
-            return links
-        links = links.union(found)
+        doubtful = _with_side(pairs.where(F.col("share") < similarity + DOUBT), lists, "shingles")
+        settled = keep(doubtful.mapInArrow(_similarity, "a bigint, b bigint, share double"))
+        clear = pairs.where(F.col("share") >= similarity + DOUBT)
+        links = links.union(clear.union(settled.where(F.col("share") >= similarity)).select("a", "b"))
         apart = apart.union(settled.where(F.col("share") < similarity).select("a", "b"))
-        roots = connected_components(links)
-        members = distinct.select(F.col("text_key").alias("node"), "bands").join(roots, "node", "left")
-        members = members.withColumn("root", F.coalesce("root", "node"))
-        turn += 1
+    return links
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
