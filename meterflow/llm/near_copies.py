@@ -8,18 +8,17 @@ agree in a coordinate with a probability equal to their weighted Jaccard
 similarity. All darts of a text come from one pass over its shingles, however
 long the signature is.
 
-Texts that agree in all coordinates of a band share a bucket. A bucket is not
-expanded into pairs. The first pass looks at a few bands and compares each
-member with three others of its bucket, first of all the one with most company
-over all buckets: the original of many edited copies, which may be similar to
-it only. This joins most of a large group into one class. Later passes look at all bands, and only for links between classes.
-The second one compares all members of small buckets, under four comparisons a
-member. In larger buckets, one member of each class, the one with most company
-or one drawn anew, is compared with those of three classes. A comparison first uses
-whole signatures; only where these leave a doubt about the threshold are the
-shingles compared. Exact copies enter once. Like the number of bands, the
-number of passes sets the recall: two similar texts that share large buckets
-only stay apart if no pass picks them in any and no other text links them.
+Texts that agree in all coordinates of a band share a bucket. The first pass
+looks at a few bands and compares each member with three others of its bucket,
+first of all the one with most company over all buckets: the original of many
+edited copies, which may be similar to it only. This joins most of a large
+group into one class. The second pass looks at all bands and leaves out no two
+texts that share a bucket and are still in different classes. Small buckets are
+expanded into pairs. Texts in larger ones are paired by their rarest shingles,
+which finds all similar texts but doesn't pair a family that has only a
+template in common. A comparison first uses whole signatures; only where these
+leave a doubt about the threshold are the shingles compared. Exact copies enter
+once.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.buffers import mix, row_slabs, same_text, shingle_ids, text_buffer, word_ids
@@ -39,10 +38,9 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 # Bands of the first pass. Similar texts rarely differ in all of them, and what
-# they miss is left to the later passes.
+# they miss is left to the second pass.
 FIRST_BANDS = 4
-PASSES = 3
-# Members of a bucket that is compared as a whole.
+# Members of a bucket that is expanded into all pairs.
 SMALL_BUCKET = 8
 SLAB = 1 << 18
 # Signatures settle a comparison that is this far from the threshold: over
@@ -189,29 +187,78 @@ def _small_bucket_pairs(members: DataFrame) -> DataFrame:
     return left.join(right, "bucket").where("a < b and root_a != root_b").select("a", "b").distinct()
 
 
-def _candidates(members: DataFrame, turn: int, keep) -> DataFrame:
-    """Pairs of texts of different classes to compare: a < b, both text fingerprints.
+def _first_pairs(members: DataFrame, keep) -> DataFrame:
+    """Each text with three others of its bucket: a < b, both text fingerprints.
 
-    ``members`` has node, root (its class so far), bucket and company. The
-    last pass draws the member that stands for a class; the others take the one
-    with most company.
+    ``members`` has node, bucket and company.
     """
-    member = F.struct("company", "node")
-    drawn = F.min_by(member, F.xxhash64("node", "bucket")) if turn == PASSES - 1 else F.max(member)
-    classes = keep(members.groupBy("bucket", "root").agg(drawn.alias("member")).select("bucket", "root", "member.*"))
-    own = F.struct("company", "node", "root")
-    partners = classes.groupBy("bucket").agg(
-        F.min(own).alias("low"), F.max(own).alias("high"), F.min_by(own, F.xxhash64("root", "bucket", F.lit(turn))).alias("any")
+    own = F.struct("company", "node")
+    partners = members.groupBy("bucket").agg(
+        F.min(own).alias("low"), F.max(own).alias("high"), F.min_by(own, F.xxhash64("node", "bucket")).alias("any")
     )
     return (
-        classes.join(keep(partners.where("low.root != high.root")), "bucket")
-        .select("root", "node", F.explode(F.array("low", "high", "any")).alias("partner"))
-        .where("root != partner.root")
-        .select(F.least("node", "partner.node").alias("a"), F.greatest("node", "partner.node").alias("b"))
+        members.join(keep(partners), "bucket")
+        .select("node", F.explode(F.array("low.node", "high.node", "any.node")).alias("partner"))
+        .where("node != partner")
+        .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
         .distinct()
     )
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a text; the nth repeat of a shingle is an element of its own."""
+    for batch in batches:
+        lists = [np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column("shingles")]
+        size = np.array([len(v) for v in lists], np.int64)
+        row, at = np.repeat(np.arange(len(size)), size), np.arange(size.sum())
+        ids = np.concatenate([np.zeros(0, np.uint64), *lists])
+        fresh = np.r_[True, (ids[1:] != ids[:-1]) | (row[1:] != row[:-1])][: len(ids)]
+        nth = at - np.maximum.accumulate(np.where(fresh, at, 0))
+        for low in range(0, len(ids), SLAB):
+            part = slice(low, low + SLAB)
+            take = pa.array(row[part])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("node").take(take),
+                    batch.column("root").take(take),
+                    pa.array(size[row[part]]),
+                    pa.array(mix(ids[part], nth[part].astype(np.uint64)).view(np.int64)),
+                ],
+                ["node", "root", "size", "element"],
+            )
+
+
+def _large_bucket_pairs(members: DataFrame, lists: DataFrame, similarity: float, keep) -> DataFrame:
+    """All pairs of similar texts of different classes among those in large buckets: a < b.
+
+    Elements are put in one order for all texts: first those that only one
+    class has, then the rarer ones. Two texts have no more in common than what
+    follows the first common element in either, so only pairs for which that
+    is enough are made. What a whole family shares comes last and joins none
+    of its texts that are not similar.
+    """
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    mixed = keep(large.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high"))
+    nodes = keep(large.join(mixed.select("bucket"), "bucket").select("node", "root").distinct())
+    rows = nodes.join(lists, nodes["node"] == lists["text_key"]).select("node", "root", "shingles")
+    elements = keep(rows.mapInArrow(_elements, "node bigint, root bigint, size bigint, element bigint"))
+    common = elements.groupBy("element").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    common = keep(common.where("low != high").select("element", "n"))
+    # elements from this one to the end of the order
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "element"))
+    early = elements.join(common, "element").withColumn("rest", rest).where(F.col("rest") >= F.col("size") * similarity - 1e-6)
+    early = keep(early.select("element", "node", "root", "size", "rest"))
+    left, right = (
+        early.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size", "rest")]) for side in "ab"
+    )
+    # similarity = common / (sizes - common)
+    enough = F.least("rest_a", "rest_b") * (1 + similarity) >= (F.col("size_a") + F.col("size_b")) * similarity - 1e-6
+    pairs = left.join(right, "element").where("node_a < node_b and root_a != root_b").where(enough)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def _with_side(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of both texts of each pair as column_a and column_b."""
     for side in ("a", "b"):
@@ -226,25 +273,19 @@ def _text_links(texts: DataFrame, distinct: DataFrame, similarity: float, words:
     shared = same_text(texts, nodes.select("doc_id", "text_key"), "left_semi").dropDuplicates(["text_key"])
     lists = keep(shared.select("text_key", "text").mapInArrow(_shingle_lists(words), "text_key bigint, shingles binary"))
 
-    links = nodes.select(F.col("text_key").alias("a"), F.col("text_key").alias("b")).limit(0)
-    apart = links
-    classes = members.where(F.col("band") < FIRST_BANDS).withColumn("root", F.col("node"))
-    for turn in range(PASSES):
-        if turn:
-            roots = connected_components(links)
-            classes = keep(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        pairs = _candidates(classes.where(F.col("size") > SMALL_BUCKET) if turn else classes, turn, keep)
-        if turn == 1:
-            pairs = pairs.union(_small_bucket_pairs(classes)).distinct()
-        pairs = pairs.join(apart, ["a", "b"], "left_anti")
+    def similar(pairs: DataFrame) -> DataFrame:
         pairs = _with_side(pairs, nodes, "signature").mapInArrow(_agreement, "a bigint, b bigint, share double")
         pairs = keep(pairs.where(F.col("share") >= similarity - DOUBT))
         doubtful = _with_side(pairs.where(F.col("share") < similarity + DOUBT), lists, "shingles")
-        settled = keep(doubtful.mapInArrow(_similarity, "a bigint, b bigint, share double"))
+        settled = doubtful.mapInArrow(_similarity, "a bigint, b bigint, share double")
         clear = pairs.where(F.col("share") >= similarity + DOUBT)
-        links = links.union(clear.union(settled.where(F.col("share") >= similarity)).select("a", "b"))
-        apart = apart.union(settled.where(F.col("share") < similarity).select("a", "b"))
-    return links
+        return keep(clear.union(settled.where(F.col("share") >= similarity)).select("a", "b"))
+
+    links = similar(_first_pairs(members.where(F.col("band") < FIRST_BANDS), keep))
+    roots = connected_components(links)
+    classes = keep(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    rest = _small_bucket_pairs(classes).union(_large_bucket_pairs(classes, lists, similarity, keep))
+    return links.union(similar(rest.distinct()))
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:

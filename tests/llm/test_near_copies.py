@@ -55,6 +55,20 @@ def test_classes_match_all_pairs(spark):
     assert sorted(x.doc_id for x in kept.collect()) == sorted(set(expected))
 
 
+def test_pairs_inside_a_large_family_are_found(spark):
+    r = random.Random(9)
+    say = lambda n: " ".join(f"w{r.randrange(10**9)}" for _ in range(n))
+    form, texts = say(304), []
+    for _ in range(300):
+        shared = say(8)
+        texts += [f"{form} {shared} {say(34)}" for _ in range(2)]
+    bags = [shingles(t) for t in texts[:3]]
+    assert similarity(bags[0], bags[1]) > 0.8 > similarity(bags[0], bags[2]) > 0.78
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {x.doc_id: x.class_id for x in near_copies.near_copy_classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
 def test_agreement_estimates_weighted_similarity():
     r = np.random.default_rng(3)
     common = r.integers(0, 2**63, 300, dtype=np.uint64)
