@@ -1,7 +1,7 @@
 """The main text of web pages, with each site's template taken out.
 
 Every element subtree outside the article's prose is fingerprinted and counted
-per host. A subtree that many pages of its host repeat is template and goes,
+per host. A subtree that many different pages of its host repeat is template and goes,
 with all the text in it. What a page says about itself (article, navigation,
 footer, forms, names like "sidebar") covers parts that no other page repeats.
 Paragraphs of the article stay even where other pages quote them.
@@ -20,8 +20,9 @@ from meterflow.llm.markup import INLINE, PROSE, read_page, subtree_id
 from meterflow.llm.storage import stored
 from meterflow.session import read_table
 
-# Pages of one host that must repeat a subtree for it to count as template.
-MIN_PAGES = 5
+# Different pages of one host that must repeat a subtree for it to count as
+# template, and the share of all its different pages that these must be.
+MIN_PAGES, MIN_SHARE = 5, 0.05
 CHROME_TAGS = frozenset("head nav footer aside form button select dialog menu svg object canvas".split())
 CHROME_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|respond|cookies?|consent|disqus|footer|masthead|menu|modal|"
@@ -47,10 +48,10 @@ def _label(tag: str, names: str, inside: frozenset[str]) -> frozenset[str]:
     return inside
 
 
-def _parts(html: str | None) -> tuple[list[str], list[dict]]:
-    """Text blocks that may be main text, and subtrees that may be template."""
+def _parts(html: str | None) -> tuple[list[str], list[dict], int]:
+    """Text blocks that may be main text, subtrees that may be template, and a fingerprint of all text."""
     if not html:
-        return [], []
+        return [], [], 0
     page = read_page(html, _label)
     main = any(MAIN in inside for inside in page.labels)
     wanted = [CHROME not in inside and (not main or MAIN in inside) for inside in page.labels]
@@ -65,7 +66,8 @@ def _parts(html: str | None) -> tuple[list[str], list[dict]]:
         if last > element.first and not (MAIN not in element.inside and any(prose[element.first : last])):
             tree = subtree_id(html, element.start, end)
             trees.append({"id": tree, "first": place[element.first], "last": place[last]})
-    return [b for b, w in zip(page.blocks, wanted, strict=True) if w], trees
+    text = "\n".join(page.blocks)
+    return [b for b, w in zip(page.blocks, wanted, strict=True) if w], trees, subtree_id(text, 0, len(text))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,10 +79,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     *(part.column(c) for c in ("page_id", "url", "host", "page_key")),
-                    pa.array([b for b, _ in parts], pa.list_(pa.string())),
-                    pa.array([t for _, t in parts], pa.list_(tree)),
+                    pa.array([b for b, _, _ in parts], pa.list_(pa.string())),
+                    pa.array([t for _, t, _ in parts], pa.list_(tree)),
+                    pa.array([c for _, _, c in parts], pa.int64()),
                 ],
-                ["page_id", "url", "host", "page_key", "blocks", "trees"],
+                ["page_id", "url", "host", "page_key", "blocks", "trees", "content"],
             )
 
 
@@ -102,13 +105,13 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """The main text of every page and how many template subtrees it held.
 
     ``pages`` has page_id, url and html. Returns page_id, url, text and
     n_template, one row per input row. Blocks are joined by one space; a page
     without html or main text has an empty text. Pages without a host count as
-    one host. A page repeated as a whole counts once for each row.
+    one host. Pages of a host with the same text count as one page.
     """
     ids = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
     rows = pages.select(
@@ -118,10 +121,13 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     read = rows.mapInArrow(
         _read,
         f"page_id {ids['page_id']}, url {ids['url']}, host string, page_key bigint, blocks array<string>, "
-        "trees array<struct<id:bigint,first:int,last:int>>",
+        "trees array<struct<id:bigint,first:int,last:int>>, content bigint",
     )
-    trees = stored(read.select("host", "page_key", F.explode(F.array_distinct("trees.id")).alias("tree")), "page-trees")
-    template = trees.groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    trees = read.select("host", "page_key", "content", F.explode_outer(F.array_distinct("trees.id")).alias("tree"))
+    trees = stored(trees, "page-trees")
+    hosts = trees.groupBy("host").agg(F.countDistinct("content").alias("pages"))
+    template = trees.where("tree IS NOT NULL").groupBy("host", "tree").agg(F.countDistinct("content").alias("n"))
+    template = template.where(F.col("n") >= min_pages).join(hosts, "host").where(F.col("n") >= F.col("pages") * min_share)
     found = (
         trees.join(template.select("host", "tree"), ["host", "tree"])
         .groupBy("page_key")

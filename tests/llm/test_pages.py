@@ -39,6 +39,16 @@ def test_recurring_subtrees_go_and_quoted_paragraphs_stay(spark):
     assert main_text(pages.limit(0)).collect() == []
 
 
+def test_repeated_pages_and_shared_paragraphs_keep_their_text(spark):
+    again = [(i, "http://a.org/1", "<html><body><div><p>Crawled often</p></div></body></html>") for i in range(6)]
+    quote = "<div><p>Five pages quote this</p></div>"
+    rows = [(100 + i, f"http://b.org/{i}", page(f"<p>Text {i}</p>", quote if i < 5 else "")) for i in range(120)]
+    got = main_text(spark.createDataFrame(again + rows, "page_id long, url string, html string")).collect()
+    text = {r.page_id: r.text for r in got}
+    assert {text[i] for i in range(6)} == {"Crawled often"}
+    assert [text[100 + i] for i in range(120)] == ["Five pages quote this " * (i < 5) + f"Text {i}" for i in range(120)]
+
+
 def test_derived_records_refer_to_their_source(spark):
     body = "<title>T</title><p>Olá <a href='/a'>a</a></p><p>b</p>".encode("latin-1")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html;\r\n charset=latin-1\r\nX-A: 1\r\n\r\n" + body
