@@ -22,8 +22,14 @@ from meterflow.session import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts in no recognisable language: null, or without a letter."""
-    found = recognise_language(docs, labelled_samples(docs))
+    """Drop texts in no recognisable language: null, or without a letter.
+
+    This needs no labelled text: without any, all texts with a letter stay.
+    """
+    samples = labelled_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = recognise_language(docs, samples)
     return found.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import keep_known_languages
 from meterflow.llm.language import STRETCH, PhraseReader, labelled_samples, recognise_language
 from meterflow.llm.quality_vote import fit_voters, vote_quality
 from meterflow.llm.url_filter import judge_urls
@@ -69,6 +70,13 @@ def test_languages_and_odd_texts(spark):
     assert {x.lang_pred for x in recognise_language(docs, {}).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "water and house", None), (2, "12 %", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {x.doc_id for x in kept.collect()} == {1, 4}
+
+
 def test_neighbours_vote_on_quality(spark):
     r = random.Random(8)
     say = lambda junk: " ".join("".join(r.choice("abcdef") for _ in range(6)) + "%$" * junk for _ in range(50))
