@@ -54,11 +54,11 @@ def attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(text)}
 
 
-def read_page(html: str, label=lambda tag, names, inside: inside) -> Page:
+def read_page(html: str, label=lambda tag, names, inside, start: inside) -> Page:
     """Split a page into blocks of text with white space collapsed.
 
     ``label`` gives an element's labels from its tag, its class, id and role,
-    and the labels of the element around it. Missing end tags are supplied
+    the labels of the element around it, and its place in the page. Missing end tags are supplied
     where a new element implies them, stray ones are skipped, and text cut off
     inside a tag is dropped.
     """
@@ -116,7 +116,7 @@ def read_page(html: str, label=lambda tag, names, inside: inside) -> Page:
         if tag in VOID or m[3].endswith("/"):
             continue
         names = " ".join(values[k] for k in ("class", "id", "role") if k in values).lower()
-        inside = label(tag, names, open_elements[-1].inside)
+        inside = label(tag, names, open_elements[-1].inside, m.start())
         open_elements.append(Element(tag, names, m.start(), len(page.blocks), inside))
     close(1, len(html))
     flush()

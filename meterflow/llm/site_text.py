@@ -10,13 +10,15 @@ Paragraphs of the article stay even where other pages quote them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.markup import INLINE, PROSE, read_page, subtree_id
+from meterflow.llm.markup import INLINE, PROSE, Page, read_page, subtree_id
 from meterflow.llm.storage import stored
 from meterflow.session import read_table
 
@@ -38,21 +40,44 @@ def url_host(url: Column) -> Column:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _label(tag: str, names: str, inside: frozenset[str]) -> frozenset[str]:
+def _label(
+    tag: str, names: str, inside: frozenset[str], start: int, holders: frozenset[int] = frozenset()
+) -> frozenset[str]:
+    """Labels of an element; the names of ``holders``, given by their start, don't count."""
     if tag in ("article", "main") or "articlebody" in names:
-        return inside if CHROME in inside or CHROME_NAMES.search(names) else inside | {MAIN}
+        named = start not in holders and CHROME_NAMES.search(names)
+        return inside if CHROME in inside or named else inside | {MAIN}
     if tag in CHROME_TAGS or tag == "header" and MAIN not in inside:
         return inside | {CHROME}
-    if tag not in INLINE and tag != "body" and names and CHROME_NAMES.search(names):
+    if tag not in INLINE and tag not in ("html", "body") and start not in holders and CHROME_NAMES.search(names):
         return inside | {CHROME}
     return inside
 
 
+def _holders(page: Page) -> frozenset[int]:
+    """Starts of the elements around the page's main element, and of that element.
+
+    Without one, or if it has no text, they are those around its articles,
+    unless some article is already known as main text: then others in a
+    sidebar or among the comments are not what the page is about.
+    """
+    found = [e.start for e, _, last in page.elements if e.tag == "main" and last > e.first]
+    if not found and not any(MAIN in inside for inside in page.labels):
+        articles = [e for e, _, last in page.elements if last > e.first and (e.tag == "article" or "articlebody" in e.names)]
+        found = [e.start for e in articles if not CHROME_NAMES.search(e.names)] or [e.start for e in articles]
+    found.sort()
+    around = (e.start for e, end, _ in page.elements if bisect_left(found, e.start) < bisect_left(found, end))
+    return frozenset(around)
+
+
 def _parts(html: str | None) -> tuple[list[str], list[dict], int]:
     """Text blocks that may be main text, subtrees that may be template, and a fingerprint of all text."""
     if not html:
         return [], [], 0
     page = read_page(html, _label)
+    holders = _holders(page)
+    if any(e.start in holders and CHROME_NAMES.search(e.names) for e, _, _ in page.elements):
+        page = read_page(html, partial(_label, holders=holders))
     main = any(MAIN in inside for inside in page.labels)
     wanted = [CHROME not in inside and (not main or MAIN in inside) for inside in page.labels]
     prose = [main and MAIN in inside for inside in page.labels]

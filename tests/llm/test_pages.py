@@ -49,6 +49,20 @@ def test_repeated_pages_and_shared_paragraphs_keep_their_text(spark):
     assert [text[100 + i] for i in range(120)] == ["Five pages quote this " * (i < 5) + f"Text {i}" for i in range(120)]
 
 
+def test_wrappers_named_like_furniture_keep_the_article(spark):
+    article, side = "<article><p>Story</p></article>", "<div class='sidebar'><article>Teaser</article></div>"
+    pages = [
+        f"<html><body><div class='site has-sidebar'>{article}<div class='sidebar'>Links</div></div></body></html>",
+        f"<html class='menu-closed'><body>{article}</body></html>",
+        "<html class='menu-closed'><body><div>Story</div></body></html>",
+        f"<div id='share-page'><main class='with-sidebar'><p>Story</p></main></div>{side}",
+        f"<div>{article}</div>{side}",
+    ]
+    rows = [(i, f"http://{i}.org", html) for i, html in enumerate(pages)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(5), "Story")
+
+
 def test_derived_records_refer_to_their_source(spark):
     body = "<title>T</title><p>Olá <a href='/a'>a</a></p><p>b</p>".encode("latin-1")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html;\r\n charset=latin-1\r\nX-A: 1\r\n\r\n" + body
