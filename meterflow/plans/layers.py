@@ -8,6 +8,8 @@ lake sees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -39,31 +41,34 @@ def _build(spark: SparkSession, root: str) -> tuple[TripPipeline, Lake, list[str
     return pipeline, lake, months
 
 
-def bronze_accumulate(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze: every accepted month's rows, filled, renamed, typed and labelled."""
+def _written(
+    spark: SparkSession, root: str, table: tuple[str, str], rows: Callable[[TripPipeline], DataFrame], schema: StructType
+) -> DataFrame:
+    """One layer table of every accepted month, written alone and read back."""
     pipeline = TripPipeline.read(spark, root)
     lake = _fresh_lake(spark)
-    months = [month for _, month in pipeline.accepted_list()]
-    lake.replace_months(pipeline.bronze(months), C.BRONZE, months)
-    return lake.read(C.BRONZE, T.BRONZE_SCHEMA)
+    lake.replace_months(rows(pipeline), table, [month for _, month in pipeline.accepted_list()])
+    return lake.read(table, schema)
+
+
+def bronze_accumulate(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze: every accepted month's rows, filled, renamed, typed and labelled."""
+    return _written(spark, root, C.BRONZE, TripPipeline.bronze, T.BRONZE_SCHEMA)
 
 
 def silver_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Silver: bronze rows passing every validity rule."""
-    _, lake, _ = _build(spark, root)
-    return lake.read(C.SILVER, T.BRONZE_SCHEMA)
+    return _written(spark, root, C.SILVER, TripPipeline.silver, T.BRONZE_SCHEMA)
 
 
 def gold_ai_source(spark: SparkSession, root: str) -> DataFrame:
     """Gold modelling table: silver rows unchanged."""
-    _, lake, _ = _build(spark, root)
-    return lake.read(C.GOLD_AI, T.BRONZE_SCHEMA)
+    return _written(spark, root, C.GOLD_AI, TripPipeline.gold_ai, T.BRONZE_SCHEMA)
 
 
 def gold_bi_source(spark: SparkSession, root: str) -> DataFrame:
     """Gold reporting table: silver plus calendar parts, duration, speed, tip rate."""
-    _, lake, _ = _build(spark, root)
-    return lake.read(C.GOLD_BI, T.GOLD_BI_SCHEMA)
+    return _written(spark, root, C.GOLD_BI, TripPipeline.gold_bi, T.GOLD_BI_SCHEMA)
 
 
 def gold_bi_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -86,6 +91,7 @@ def monthly_load(spark: SparkSession, root: str, month: str | None = None, stagi
     """Load one month end to end into empty layers; defaults to the newest landed month."""
     pipeline = TripPipeline.read(spark, root)
     month = month or latest_landed_month(pipeline)
+    pipeline = pipeline.of_month(month)
     lake = _fresh_lake(spark)
     return load_months(pipeline, lake, month, month, S.staging_url(spark, staging_url))
 
@@ -122,12 +128,12 @@ def stage_month(spark: SparkSession, root: str, month: str | None = None, stagin
     """Write one accepted month to its staging table and return the staged rows."""
     pipeline = TripPipeline.read(spark, root)
     month = month or latest_landed_month(pipeline)
+    pipeline = pipeline.of_month(month)
+    if not pipeline.accepted_list():
+        return pipeline.staged(month)  # no rows; what an earlier run staged stays as it is
     url = S.staging_url(spark, staging_url)
     table = C.staging_table_name(month)
-    accepted = C.batch_month_label(month) in {m for _, m in pipeline.accepted_list()}
-    # a month that was not accepted keeps what an earlier run staged
-    if accepted or table.lower() not in {name.lower() for name, _ in S.list_staging_tables(spark, url)}:
-        S.stage_replace(pipeline.staged(month), url, table)
+    S.stage_replace(pipeline.staged(month), url, table)
     return S.scan_staged(spark, url, table)
 
 

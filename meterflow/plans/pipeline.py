@@ -35,6 +35,19 @@ class TripPipeline:
     def read(cls, spark: SparkSession, root: str) -> "TripPipeline":
         return cls(spark, Landing.read(spark, root))
 
+    def of_month(self, month: str) -> "TripPipeline":
+        """The same pipeline over one month's ('YYYY-MM') current file alone.
+
+        Its file id is pushed into the trip scan, so judging and loading the
+        month reads no other file's rows.
+        """
+        current = self.landing.current_files().where(F.col("file_month") == month).select("file_id")
+        ids = [r.file_id for r in current.collect()]  # one at most
+        own = F.col("file_id").isin(ids)
+        return TripPipeline(
+            self.spark, Landing(self.landing.manifest.where(own), self.landing.trips.where(own), len(ids))
+        )
+
     # -- gate ---------------------------------------------------------------
 
     def checks(self) -> DataFrame:
@@ -114,19 +127,19 @@ class TripPipeline:
         """Bronze rows computed from the landed files (lazy; what a layer write consumes)."""
         return T.bronze_rows(self.accepted_rows(months), "batch_month")
 
-    def stored_bronze(self) -> DataFrame:
-        """Bronze for every accepted month, written once to the shared folder.
+    def stored(self) -> "TripPipeline":
+        """Write bronze for every accepted month once; later layers read that copy.
 
-        Reports and audits read this stored copy, as they would read the
-        bronze table of the lake, instead of re-deriving every layer from
-        the landed files in each plan; lineage stops at the stored files.
+        For jobs that read the trips many times, such as model training. A
+        report that reads them once or twice scans only its own columns of the
+        landed files instead.
         """
         if self._bronze is None:
             self._bronze = materialize(self.bronze(), "bronze")
-        return self._bronze
+        return self
 
     def _base(self, months: list[str] | None) -> DataFrame:
-        return self.stored_bronze() if months is None else self.bronze(months)
+        return self._bronze if months is None and self._bronze is not None else self.bronze(months)
 
     def silver(self, months: list[str] | None = None) -> DataFrame:
         return T.silver_rows(self._base(months))

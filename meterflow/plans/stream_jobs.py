@@ -101,7 +101,7 @@ def stream_trip_scoring(spark: SparkSession, root: str) -> DataFrame:
     from meterflow.plans.pipeline import TripPipeline
 
     lake = _ingest(spark, root)
-    gold = TripPipeline.read(spark, root).gold_bi()
+    gold = TripPipeline.read(spark, root).stored().gold_bi()
     train_months, _ = split_months(gold)
     schema = StructType([StructField("trip_key", S.StringType()), StructField("predicted_tip_rate", DoubleType())])
     if not train_months:

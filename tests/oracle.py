@@ -48,6 +48,15 @@ def normalized(rows, digits: int = 6) -> list[tuple]:
     return sorted(out, key=_key)
 
 
+def _close(a, b, digits: int) -> bool:
+    """Equal, but for one unit in the last place of a double: a tie may round either way."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) < 1.5 * 10.0**-digits
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, root: str, sql: str, digits: int = 6) -> None:
     cols, expected = duckdb_rows(root, sql)
     assert spark_df.columns == list(cols), (spark_df.columns, cols)
@@ -55,4 +64,4 @@ def assert_same(spark_df, root: str, sql: str, digits: int = 6) -> None:
     want = normalized(expected, digits)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w, digits), (g, w)

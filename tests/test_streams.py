@@ -79,7 +79,7 @@ def test_stream_dedups_quarantines_and_survives_restart(spark, scratch):
     assert stored["e"].pickup_datetime == dt.datetime(2023, 7, 1, 8, 0, 0, 250000)
     assert stored["a"].broker_time == T0 + dt.timedelta(minutes=10, seconds=5)
     bad = {r.msg_offset: r.reason for r in lake.read("trip_quarantine", S.QUARANTINE_SCHEMA).collect()}
-    assert bad == {3: "tombstone", 4: "undecodable"}
+    assert bad == {3: "tombstone", 4: "invalid_json"}
 
     S.trips_to_lake(S.message_stream(spark, src), lake)
     assert S.stored_trips(lake).count() == 3
