@@ -81,6 +81,15 @@ class Lake:
             if before[m] and before[m] == self._partition_files(table, m):
                 df.limit(0).drop(C.PARTITION_COLUMN).write.mode("overwrite").parquet(self.month_path(table, m))
 
+    def put(self, df: DataFrame, table: tuple[str, str], key: str) -> None:
+        """Write rows, replacing those already stored under the same values of ``key``."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(key)
+            .parquet(self.path(table))
+        )
+
     def append(self, df: DataFrame, table: tuple[str, str], partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:

@@ -39,6 +39,8 @@ MANIFEST_SCHEMA = StructType(
     ]
 )
 INGEST_LOG = ("ingest", "files")
+ROLLBACKS = ("ingest", "rollbacks")
+ROLLBACK_SCHEMA = StructType([StructField("batch_month", StringType()), StructField("file_id", LongType())])
 LOG_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
@@ -99,15 +101,23 @@ def ingest_files(spark: SparkSession, root: str, warehouse: str, manifest_folder
     query.awaitTermination()
 
 
+def record_rollback(lake: Lake, file_id: int, batch_month: str) -> None:
+    """Note that a file's load was undone."""
+    lake.put(lake.spark.createDataFrame([(batch_month, file_id)], ROLLBACK_SCHEMA), ROLLBACKS, "file_id")
+
+
+def loaded_files(lake: Lake) -> DataFrame:
+    """Accepted files whose load was not undone: file_id, batch_month and load_order."""
+    loaded = lake.read(INGEST_LOG, LOG_SCHEMA).where(F.col("status") == "loaded")
+    return loaded.join(lake.read(ROLLBACKS, ROLLBACK_SCHEMA), "file_id", "left_anti").select(
+        "file_id", "batch_month", F.struct("batch_id", "landed_at", "file_id").alias("load_order")
+    )
+
+
 def ingest_log(lake: Lake) -> DataFrame:
-    """One row per processed file with ``current``: the month's last loaded file."""
+    """One row per processed file with ``current``: the file whose rows the month holds."""
     log = lake.read(INGEST_LOG, LOG_SCHEMA)
-    order = F.struct("batch_id", "landed_at", "file_id")
-    last = (
-        log.where(F.col("status") == "loaded")
-        .groupBy("batch_month")
-        .agg(F.max_by("file_id", order).alias("_current"))
-    )
+    last = loaded_files(lake).groupBy("batch_month").agg(F.max_by("file_id", "load_order").alias("_current"))
     return log.join(last, "batch_month", "left").select(
         "file_id",
         "batch_month",

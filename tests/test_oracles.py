@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same
 
-from meterflow.plans import audits, layers, reports, stream_jobs, trip_history, validation
+from meterflow.plans import audits, layers, replacements, reports, stream_jobs, trip_history, validation
 
 CASES = [
     (validation.quality_gate, validation.QUALITY_GATE_SQL),
@@ -36,6 +36,8 @@ CASES = [
     (audits.fare_component_mismatch, audits.FARE_COMPONENT_MISMATCH_SQL),
     (audits.month_reload_diff, audits.MONTH_RELOAD_DIFF_SQL),
     (trip_history.trip_history_features, trip_history.TRIP_HISTORY_FEATURES_SQL),
+    (replacements.month_replace_history, replacements.MONTH_REPLACE_HISTORY_SQL),
+    (replacements.month_rollback, replacements.MONTH_ROLLBACK_SQL),
     (reports.monthly_trip_summary, reports.MONTHLY_TRIP_SUMMARY_SQL),
     (reports.speed_class_counts, reports.SPEED_CLASS_COUNTS_SQL),
     (reports.payment_mix_by_month, reports.PAYMENT_MIX_BY_MONTH_SQL),
