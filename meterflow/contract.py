@@ -135,6 +135,7 @@ SILVER = ("silver", "cleaned_tlc")
 SILVER_QUARANTINE = ("silver", "quarantine")
 GOLD_AI = ("gold", "ai_source")
 GOLD_BI = ("gold", "bi_source")
+GOLD_PROVISIONAL = ("gold", "provisional")
 LAYER_TABLES = [BRONZE, SILVER, GOLD_AI, GOLD_BI]
 
 # Valid zone ids for silver (inclusive).

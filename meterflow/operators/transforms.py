@@ -156,8 +156,8 @@ def quarantine_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(~silver_predicate()).withColumn("reasons", drop_reasons())
 
 
-def gold_bi_rows(silver: DataFrame, corrected: bool = False) -> DataFrame:
-    """Gold reporting rows: silver plus calendar parts, duration, speed, tip rate.
+def with_trip_figures(trips: DataFrame, corrected: bool = False) -> DataFrame:
+    """Add calendar parts, duration, speed and tip rate to trips.
 
     By default trip_duration is pickup minus dropoff (negative for a normal
     trip) and a zero duration gives an infinite or NaN speed, as the
@@ -177,14 +177,19 @@ def gold_bi_rows(silver: DataFrame, corrected: bool = False) -> DataFrame:
         "pickup_day": F.dayofmonth("pickup_datetime").cast("long"),
         "trip_duration": duration,
     }
-    out = silver.withColumns(parts)
+    out = trips.withColumns(parts)
     speed = X.avg_speed_or_null if corrected else X.avg_speed
     return out.withColumns(
         {
             "avg_speed": speed("trip_distance", "trip_duration"),
             "tip_rate": X.tip_rate("tip_amount", "total_amount"),
         }
-    ).select(*GOLD_BI_SCHEMA.fieldNames())
+    )
+
+
+def gold_bi_rows(silver: DataFrame, corrected: bool = False) -> DataFrame:
+    """Gold reporting rows: silver plus the figures of ``with_trip_figures``."""
+    return with_trip_figures(silver, corrected).select(*GOLD_BI_SCHEMA.fieldNames())
 
 
 def gold_ai_rows(silver: DataFrame) -> DataFrame:

@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
+from meterflow import contract as C
+from meterflow.plans.pipeline import LAYER_SQL_CTES, TripPipeline
+from meterflow.plans.provisional import publish_provisional
 from meterflow.session import fresh_dir
+from meterflow.sources.lake import Lake
 from meterflow.streaming import trips as S
 
 
-def _ingest(spark: SparkSession, root: str) -> S.TripLake:
-    lake = S.TripLake(spark, fresh_dir(spark, "stream"))
+def _ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> S.TripLake:
+    lake = S.TripLake(spark, warehouse or fresh_dir(spark, "stream"))
     S.trips_to_lake(S.message_stream(spark, root, "trip_messages.parquet"), lake)
     return lake
 
 
 def stream_trips_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """Decoded, deduplicated trips appended to the lake by a checkpointed stream."""
-    return S.stored_trips(_ingest(spark, root))
+    return S.stored_trips(_ingest(spark, root)).drop("batch_id")
 
 
 _WINDOW_SCHEMA = [StructField("window_start", TimestampNTZType()), StructField("window_end", TimestampNTZType())]
@@ -74,18 +78,7 @@ def stream_daily_vendor_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_messages(spark: SparkSession, root: str) -> DataFrame:
     """Trips that reached the broker more than ten minutes after their dropoff."""
-    lake = _ingest(spark, root)
-    S.run_append(lake, S.late_messages(S.trip_stream(lake)), "late_trips")
-    schema = StructType(
-        [
-            StructField("trip_key", S.StringType()),
-            StructField("pickup_locationid", LongType()),
-            StructField("dropoff_datetime", TimestampNTZType()),
-            StructField("broker_time", TimestampNTZType()),
-            StructField("lateness_seconds", LongType()),
-        ]
-    )
-    return lake.read("late_trips", schema).drop("batch_id")
+    return S.run_late_messages(_ingest(spark, root))
 
 
 def stream_zone_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +91,6 @@ def stream_trip_scoring(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml import PipelineModel
 
     from meterflow.plans.models import split_months, train_tip_rate_model, trip_features
-    from meterflow.plans.pipeline import TripPipeline
 
     lake = _ingest(spark, root)
     gold = TripPipeline.read(spark, root).stored().gold_bi()
@@ -117,6 +109,14 @@ def stream_trip_scoring(spark: SparkSession, root: str) -> DataFrame:
     return lake.read("trip_scores", schema).drop("batch_id")
 
 
+def provisional_gold_month(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed trips as gold rows of months whose file has not been loaded yet."""
+    lake = Lake(spark, fresh_dir(spark, "lake"))
+    pipeline = TripPipeline.read(spark, root)
+    lake.replace_months(pipeline.bronze(), C.BRONZE, [month for _, month in pipeline.accepted_list()])
+    return publish_provisional(lake, _ingest(spark, root, lake.warehouse))
+
+
 def trip_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Broker records the trip stream could not decode, with partition, offset and reason.
 
@@ -247,3 +247,28 @@ SELECT pickup_locationid, min(pickup_datetime) AS session_start,
        max(pickup_datetime) + INTERVAL 30 MINUTE AS session_end, count(*) AS trips
 FROM numbered GROUP BY pickup_locationid, session"""
 )
+PROVISIONAL_GOLD_MONTH_SQL = (
+    "WITH "
+    + LAYER_SQL_CTES
+    + ","
+    + STREAM_TRIPS_SQL_CTES
+    + """,
+kept AS (
+    SELECT * EXCLUDE (broker_time), strftime(pickup_datetime, '%Y_%m') AS batch_month,
+           CAST(date_sub('second', dropoff_datetime, pickup_datetime) AS BIGINT) AS trip_duration
+    FROM trips
+    WHERE strftime(pickup_datetime, '%Y_%m') NOT IN (SELECT batch_month FROM bronze)
+      AND pickup_locationid BETWEEN 1 AND 263 AND dropoff_locationid BETWEEN 1 AND 263
+      AND passenger_count > 0 AND payment_type <> -999
+      AND trip_distance >= 0 AND fare_amount >= 0 AND tip_amount >= 0 AND total_amount >= 0
+      AND NOT isnan(trip_distance) AND NOT isnan(fare_amount) AND NOT isnan(tip_amount) AND NOT isnan(total_amount)
+)
+SELECT * EXCLUDE (trip_duration),
+       year(dropoff_datetime) AS dropoff_year, month(dropoff_datetime) AS dropoff_month, day(dropoff_datetime) AS dropoff_day,
+       year(pickup_datetime) AS pickup_year, month(pickup_datetime) AS pickup_month, day(pickup_datetime) AS pickup_day,
+       trip_duration,
+       CASE WHEN trip_duration <> 0 THEN trip_distance * 3600.0 / trip_duration
+            WHEN trip_distance = 0 THEN 'nan'::DOUBLE ELSE 'inf'::DOUBLE END AS avg_speed,
+       CASE WHEN total_amount = 0 THEN 0.0 ELSE round(tip_amount * 100.0 / total_amount * 100.0) / 100.0 END AS tip_rate
+FROM kept"""
+)

@@ -60,6 +60,7 @@ CASES = [
     (stream_jobs.stream_sliding_revenue, stream_jobs.STREAM_SLIDING_REVENUE_SQL),
     (stream_jobs.stream_late_messages, stream_jobs.STREAM_LATE_MESSAGES_SQL),
     (stream_jobs.stream_daily_vendor_totals, stream_jobs.STREAM_DAILY_VENDOR_TOTALS_SQL),
+    (stream_jobs.provisional_gold_month, stream_jobs.PROVISIONAL_GOLD_MONTH_SQL),
     (stream_jobs.stream_zone_sessions, stream_jobs.STREAM_ZONE_SESSIONS_SQL),
 ]
 

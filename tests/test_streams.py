@@ -165,3 +165,29 @@ def test_sliding_and_daily_updates_equal_batch_grouping(spark, scratch):
         assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     windows = S.sliding_vendor_revenue(stored).where("vendorid IS NULL").collect()
     assert len(windows) == 4 and all(w.trips == 1 for w in windows)
+
+
+def test_order_of_batches_does_not_change_the_tables(spark, scratch):
+    """Deliveries read in another order than the broker stored them give the same first deliveries."""
+    deliveries = [
+        message("a", 1, T0, delay_s=900),
+        message("a", 2, T0, delay_s=30, partition=1),
+        message("a", 3, T0, delay_s=700),
+        message("b", 4, T0, delay_s=800),
+        message("b", 5, T0, delay_s=800, partition=1),
+        message("c", 6, T0, delay_s=5),
+    ]
+    results = []
+    for name, batches in {"one": [deliveries], "each": [[d] for d in deliveries], "back": [[d] for d in deliveries[::-1]]}.items():
+        src, lake = f"{scratch}/{name}", S.TripLake(spark, f"{scratch}/{name}-lake")
+        for i, rows in enumerate(batches):
+            land(src, f"part-{i}.parquet", rows)
+            S.trips_to_lake(S.message_stream(spark, src), lake)
+        seen = sorted(tuple(r) for r in S.stored_trips(lake).drop("batch_id").collect())
+        late = sorted(tuple(r) for r in S.run_late_messages(lake).collect())
+        counted = lake.spark.read.parquet(lake.path("trips")).where("NOT correction").count()
+        results.append((seen, late, counted))
+    assert results[0] == results[1] == results[2]
+    seen, late, counted = results[0]
+    assert len(seen) == counted == 3 and [r[0] for r in late] == ["b"]
+    assert seen[0][-1] == T0 + dt.timedelta(minutes=10, seconds=30)
