@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from meterflow.llm.buffers import row_slabs, text_buffer
 from meterflow.llm.storage import documents
@@ -85,10 +86,11 @@ class PhraseReader:
             ends = table < 0
             table = np.where(ends, np.maximum(table[0], 0), table)
             ends[:, 0] = False
-            tables.append(((table + base) * width << 1) | ends)
+            # 32 bits hold every entry of the bounded samples, in half the memory
+            tables.append((((table + base) * width << 1) | ends).astype(np.int32))
             self.roots.append(base * width)
             base += len(steps)
-        self.table = np.concatenate(tables).reshape(-1) if tables else np.zeros(0, np.int64)
+        self.table = np.concatenate(tables).reshape(-1) if tables else np.zeros(0, np.int32)
         self.bits = np.array([np.log2(len(t) + 2) for t in texts])
 
     def entropies(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -126,17 +128,19 @@ def _reader(key: str, samples: dict[str, bytes]) -> PhraseReader:
 
 
 def labelled_samples(labelled: DataFrame) -> dict[str, bytes]:
-    """A bounded sample of text per language: excerpts of ``EXCERPTS`` documents.
+    """A bounded sample of text per language: excerpts of ``EXCERPTS`` different texts.
 
-    ``labelled`` has text and lang. The choice follows from a hash of the
-    text, so it doesn't depend on how rows are spread.
+    ``labelled`` has text and lang. Which texts, and where in them the excerpt
+    lies, follows from a hash of the text, so it doesn't depend on how rows are
+    spread, and copies of a text count once.
     """
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
-        "lang", F.lower(F.substring("text", 1, EXCERPT_CHARS)).alias("excerpt"), F.xxhash64("text").alias("place")
-    )
-    rows = top_n_per_group(rows, ["lang"], [F.col("place"), F.col("excerpt")], EXCERPTS)
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").withColumn("place", F.xxhash64("text"))
+    chosen = top_n_per_group(rows.select("lang", "place").distinct(), ["lang"], [F.col("place")], EXCERPTS).collect()
+    begin = F.pmod("place", F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
+    excerpt = F.lower(F.substr("text", begin, F.lit(EXCERPT_CHARS)))
+    rows = rows.where(F.col("place").isin([r.place for r in chosen])).groupBy("lang", "place").agg(F.min(excerpt).alias("excerpt"))
     samples: dict[str, bytes] = {}
-    for r in sorted(rows.collect(), key=lambda r: (r.lang, r.position)):
+    for r in sorted(rows.collect(), key=lambda r: (r.lang, r.place)):
         samples[r.lang] = samples.get(r.lang, b"") + r.excerpt.encode() + b" "
     return samples
 
@@ -152,11 +156,11 @@ def recognise_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     key = str(hash(tuple(sorted(samples.items()))))
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = _reader(key, shared.value)
-        for batch in batches:
-            data, offsets = text_buffer(batch.column("letters"))
-            best, score = np.full(len(batch), -1), np.zeros(len(batch))
+        for letters in texts:
+            data, offsets = text_buffer(letters)
+            best, score = np.full(len(letters), -1), np.zeros(len(letters))
             for low, high in row_slabs(offsets, SLAB) if reader.languages else ():
                 some = low + np.flatnonzero(np.diff(offsets[low : high + 1]))
                 if len(some):
@@ -165,11 +169,13 @@ def recognise_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                     best[some] = bits.argmin(1)
                     score[some] = 1 - order[:, 0] / order[:, 1] if bits.shape[1] > 1 else 1.0
             names = pa.array([*reader.languages, UNKNOWN]).take(pa.array(best % (len(reader.languages) + 1)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), names, pa.array(score)], ["doc", "lang_pred", "score"])
+            yield pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
+    # Only the letters go to Python. A deterministic function would run again in every filter on its result.
+    read = arrow_udf(run, "lang_pred string, score double").asNondeterministic()
     letters = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), letters.alias("letters"))
-    return rows.mapInArrow(run, f"doc {docs.schema.simpleString()}, lang_pred string, score double")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), read(letters).alias("found"))
+    return rows.select("doc", "found.lang_pred", "found.score")
 
 
 def fold(doc_id: Column, folds: int) -> Column:

@@ -8,10 +8,12 @@ from dataclasses import dataclass, field
 from html import unescape
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z) | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)""",
+    # a quote opens a value only right after "="; elsewhere it is a character like others
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
+    | <(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)""",
     re.S | re.X,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is text for a machine, not markup.
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())

@@ -233,9 +233,10 @@ def _large_bucket_pairs(members: DataFrame, lists: DataFrame, similarity: float,
 
     Elements are put in one order for all texts: first those that only one
     class has, then the rarer ones. Two texts have no more in common than what
-    follows the first common element in either, so only pairs for which that
-    is enough are made. What a whole family shares comes last and joins none
-    of its texts that are not similar.
+    follows the first common element in either, and the smaller one needs a
+    larger part of its own elements than the other. So only the elements that
+    enough follows in the smaller text make pairs. What a whole family shares
+    comes last and makes none between its texts of one size that aren't similar.
     """
     large = members.where(F.col("size") > SMALL_BUCKET)
     mixed = keep(large.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high"))
@@ -248,14 +249,21 @@ def _large_bucket_pairs(members: DataFrame, lists: DataFrame, similarity: float,
     common = keep(common.where("low != high").select("element", "n"))
     # elements from this one to the end of the order
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "element"))
-    early = elements.join(common, "element").withColumn("rest", rest).where(F.col("rest") >= F.col("size") * similarity - 1e-6)
+    # similarity = common / (sizes - common), so this much of both sizes must be common
+    part = similarity / (1 + similarity)
+    size = F.col("size")
+    early = elements.join(common, "element").withColumn("rest", rest).where(F.col("rest") >= size * similarity - 1e-6)
     early = keep(early.select("element", "node", "root", "size", "rest"))
+    # with a text of its own size or more, a text needs more in common than with a smaller one
+    smaller = early.where(F.col("rest") >= 2 * part * size - 1e-6)
     left, right = (
-        early.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size", "rest")]) for side in "ab"
+        rows.select("element", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size", "rest")])
+        for side, rows in (("a", smaller), ("b", early))
     )
-    # similarity = common / (sizes - common)
-    enough = F.least("rest_a", "rest_b") * (1 + similarity) >= (F.col("size_a") + F.col("size_b")) * similarity - 1e-6
-    pairs = left.join(right, "element").where("node_a < node_b and root_a != root_b").where(enough)
+    enough = F.least("rest_a", "rest_b") >= (F.col("size_a") + F.col("size_b")) * part - 1e-6
+    ordered = F.struct("size_a", "node_a") < F.struct("size_b", "node_b")
+    pairs = left.join(right, "element").where(ordered & (F.col("root_a") != F.col("root_b"))).where(enough)
+    pairs = pairs.select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b"))
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
@@ -295,7 +303,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, words: in
     the text), class_id (the smallest doc_id of the class) and class_key (the
     fingerprint of that document's text), one row per input row. A document
     without a near copy is its own class. Texts without a word are near copies
-    only of equal texts; null equals null.
+    only of equal texts; null equals null. A null id is a document like others,
+    and the smallest id of a class is that of its other documents if it has any.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     kind = docs.schema["doc_id"].dataType.simpleString()

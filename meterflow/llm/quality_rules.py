@@ -4,8 +4,8 @@ Each rule looks at a few figures of a text and votes clean or junk, or
 abstains. No rule decides alone: expectation-maximisation estimates from the
 votes of all documents how often each rule is right, and turns the votes of a
 document into a probability of being clean. Kinds of junk hardly overlap, so
-agreement between rules says little about a rule that works alone; half of
-each estimate is therefore the accuracy rules are written for.
+agreement between rules says little about a rule that works alone; the accuracy
+that a rule is written for is therefore a prior as strong as its votes.
 
 All figures come from SQL functions on the whole text. Votes are counted by
 pattern, and accuracies are learned from at most 3 ** rules counts.
@@ -32,6 +32,8 @@ RULES = {
     "prose": ("n_words < 10", "n_words >= 50 AND n_words >= 5 * n_lines AND n_dup_lines = 0"),
 }
 DESIGN_ACCURACY = 0.9
+# The chance of a text to be clean before any rule has voted.
+PRIOR = 0.9
 PRECISION = 1e-9
 _SPACE = r" \t\n\x0B\f\r"
 
@@ -123,26 +125,49 @@ def learn_votes(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, lis
 
     ``patterns`` holds the votes of all rules (-1, 0 or 1) and how many
     documents vote so. A vote adds the odds that it is right, beyond those of
-    its class; abstaining adds nothing.
+    its class; abstaining adds nothing, so texts without a vote keep the odds
+    that hold before any vote. These are fixed: votes say nothing about texts
+    that get none.
+
+    Expectation-maximisation alternates between the chance of every pattern to
+    be clean and the accuracy of every vote. The design accuracy counts as much
+    as a rule's own votes do, and no vote speaks against its own verdict. Each step raises the likelihood of the votes times
+    that prior; it ends when a step adds next to nothing to it. Only texts with
+    a vote take part, so neither the result nor the number of steps depends on
+    how many there are.
     """
-    total = sum(n for _, n in patterns)
-    prior, accuracy = DESIGN_ACCURACY, [{-1: DESIGN_ACCURACY, 1: DESIGN_ACCURACY} for _ in next(iter(patterns), ((), 0))[0]]
+    voting = [(votes, n) for votes, n in patterns if any(votes)]
+    rules = range(len(patterns[0][0]) if patterns else 0)
+    odds = _odds(PRIOR)
+    accuracy = [{-1: DESIGN_ACCURACY, 1: DESIGN_ACCURACY} for _ in rules]
+    voted = [{v: sum(n for votes, n in voting if votes[k] == v) for v in (-1, 1)} for k in rules]
+    total, before = sum(n for _, n in voting), None
     while True:
-        weights = [{v: v * (_odds(a) - _odds(prior if v > 0 else 1 - prior)) for v, a in of.items()} for of in accuracy]
-        sums = [_odds(prior) + sum(w[v] for w, v in zip(weights, votes, strict=True) if v) for votes, _ in patterns]
-        clean = [1 / (1 + exp(-max(-50, min(50, x)))) for x in sums]
-        new_prior = (sum(c * n for c, (_, n) in zip(clean, patterns, strict=True)) + 9) / (total + 10)
-        change = abs(new_prior - prior)
-        for k, of in enumerate(accuracy):
-            for v in of:
-                own = [(c if v > 0 else 1 - c, n) for c, (votes, n) in zip(clean, patterns, strict=True) if votes[k] == v]
-                if voted := sum(n for _, n in own):
-                    right = (sum(c * n for c, n in own) / voted + DESIGN_ACCURACY) / 2
-                    change = max(change, abs(right - of[v]))
-                    of[v] = right
-        prior = new_prior
-        if change < PRECISION:
-            return _odds(prior), weights
+        chance, fit = [], 0.0
+        for votes, n in voting:
+            clean, junk = log(PRIOR), log(1 - PRIOR)
+            for k in rules:
+                if votes[k]:
+                    right = accuracy[k][votes[k]]
+                    up, down = (right, 1 - right) if votes[k] > 0 else (1 - right, right)
+                    clean, junk = clean + log(up / PRIOR), junk + log(down / (1 - PRIOR))
+            top = max(clean, junk)
+            both = top + log(exp(clean - top) + exp(junk - top))
+            chance.append(exp(clean - both))
+            fit += n * both
+        for k in rules:
+            for v, n in voted[k].items():
+                fit += n * (DESIGN_ACCURACY * log(accuracy[k][v]) + (1 - DESIGN_ACCURACY) * log(1 - accuracy[k][v]))
+        if before is None or fit - before > PRECISION * total:
+            before = fit
+        else:
+            break
+        for k in rules:
+            for v, n in voted[k].items():
+                right = sum(m * (c if v > 0 else 1 - c) for c, (votes, m) in zip(chance, voting, strict=True) if votes[k] == v)
+                learned = (right + n * DESIGN_ACCURACY) / (2 * n) if n else DESIGN_ACCURACY
+                accuracy[k][v] = max(learned, PRIOR if v > 0 else 1 - PRIOR)
+    return odds, [{v: v * (_odds(a) - _odds(PRIOR if v > 0 else 1 - PRIOR)) for v, a in of.items()} for of in accuracy]
 
 
 def judge_texts(docs: DataFrame, rules: dict[str, tuple[str, str]] = RULES) -> DataFrame:

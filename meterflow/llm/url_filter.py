@@ -94,17 +94,20 @@ class CharacterModels:
     def __init__(self, counts: np.ndarray):
         self.counts = counts.reshape(2, ORDER + 1, BINS)
         self.totals = self.counts[:, 0].sum(1)
+        # as many URLs begin as end: what the first characters have as context
+        self.urls = self.counts[:, 0, int(BYTE_IDS[0] % np.uint64(BINS))]
 
     def difference(self, column: pa.Array) -> np.ndarray:
         """Accepted minus rejected log-likelihood per character of each URL."""
         out = np.zeros(len(column))
         for low, high, rows, bins in _grams(column):
             likelihood = []
-            for counts, total in zip(self.counts, self.totals, strict=True):
+            first = np.r_[True, rows[1:] != rows[:-1]]
+            for counts, total, urls in zip(self.counts, self.totals, self.urls, strict=True):
                 chance = (counts[0][bins[0]] + 1 / 256) / (total + 1)
                 for k in range(1, ORDER + 1):
-                    # the context of a character is the n-gram before it
-                    context = np.r_[0, counts[k - 1][bins[k - 1]][:-1]]
+                    # the context of a character is the n-gram before it, of start marks for the first
+                    context = np.where(first, urls, np.r_[0, counts[k - 1][bins[k - 1]][:-1]])
                     seen = np.minimum(counts[k][bins[k]], context)
                     chance = (seen + STRENGTH * chance) / (context + STRENGTH)
                 likelihood.append(np.log(chance))

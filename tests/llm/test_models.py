@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from corpus_pipeline import keep_known_languages
 from meterflow.llm.language import STRETCH, PhraseReader, labelled_samples, recognise_language
 from meterflow.llm.quality_vote import fit_voters, vote_quality
-from meterflow.llm.url_filter import judge_urls
+from meterflow.llm.url_filter import BINS, ORDER, CharacterModels, judge_urls
 
 
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
@@ -88,3 +89,12 @@ def test_neighbours_vote_on_quality(spark):
     assert got[500] == got[501] == 0 and 0 <= got[502] <= 1
     assert fit_voters(docs, labels.limit(0)) is None
     assert {x.score for x in vote_quality(docs, None).collect()} == {0.0}
+
+
+def test_a_url_scores_alike_in_any_batch():
+    r = np.random.default_rng(4)
+    models = CharacterModels(r.integers(0, 50, 2 * (ORDER + 1) * BINS).astype(float))
+    urls = ["http://a.org/x", "", "https://b.net/casino/1", "q" * 300]
+    together = models.difference(pa.array([*urls, *urls[::-1]]))
+    alone = [models.difference(pa.array([u]))[0] for u in urls]
+    assert np.allclose(together, [*alone, *alone[::-1]])

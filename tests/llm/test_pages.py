@@ -20,6 +20,12 @@ def test_blocks_survive_faulty_markup():
     assert read_page("").blocks == [] and read_page("<").blocks == ["<"]
 
 
+def test_stray_quotes_lose_no_text():
+    for tag in ("<p title=it's>", '<p class="a"">', "<p 'x>", '<p a = "b>c" d=\'"\'>', "<p a=>"):
+        assert read_page(f"<article>{tag}Hello</p><p>World</p></article>").blocks == ["Hello", "World"], tag
+    assert read_page("<a href='/x' title=\"it's\">a</a><a href=/y'z>b</a>").links == ["/x", "/y'z"]
+
+
 def page(article: str, extra: str = "") -> str:
     return f"<html><body><div><span>Welcome to us</span></div>{extra}{article}<footer>(c)</footer></body></html>"
 

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from meterflow.llm.quality_rules import judge_texts, text_figures
+from meterflow.llm.quality_rules import judge_texts, learn_votes, text_figures
 
 
 def figures(text: str | None) -> tuple[int, ...]:
@@ -44,3 +44,17 @@ def test_votes_tell_junk_from_text(spark):
     assert all(got[i] > 0.5 for i in range(200))
     assert all(got[i] < 0.5 for i in range(200, len(rows)))
     assert judge_texts(docs.limit(0)).collect() == []
+
+
+def test_texts_without_a_vote_are_left_to_the_prior():
+    """Whatever the votes on other texts, and however many texts have none."""
+    learned = [learn_votes([((0, 0), n), ((0, 1), 20), ((-1, 0), 60), ((-1, 1), 5)]) for n in (0, 900, 10**9)]
+    assert learned[0] == learned[1] == learned[2]
+    odds, (symbols, prose) = learned[0]
+    assert odds > 0 and odds + symbols[-1] < 0 and prose[1] >= 0
+    assert learn_votes([])[0] > 0
+
+
+def test_agreeing_rules_gain_weight():
+    odds, rules = learn_votes([((-1, -1, 0), 300), ((0, 0, -1), 100), ((0, 0, 1), 900), ((-1, 0, 1), 40)])
+    assert rules[1][-1] < rules[0][-1] < 0
