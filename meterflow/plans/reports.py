@@ -26,6 +26,11 @@ def _gold(spark: SparkSession, root: str) -> DataFrame:
     return TripPipeline.read(spark, root).gold_bi()
 
 
+def _stored_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold over a stored bronze copy, for reports that sort whole trips or read them many times."""
+    return TripPipeline.read(spark, root).stored().gold_bi()
+
+
 def _zones(spark: SparkSession, root: str) -> DataFrame:
     zones = read_table(spark, root, "zones").select("zone_id", "borough", "zone_name")
     return bounded_broadcast(zones, zones.count())
@@ -373,7 +378,7 @@ def longest_trips(gold: DataFrame, n: int = 20) -> DataFrame:
 
 def long_trip_outliers(spark: SparkSession, root: str) -> DataFrame:
     """The twenty longest gold trips by distance in each month."""
-    return longest_trips(_gold(spark, root))
+    return longest_trips(_stored_gold(spark, root))
 
 
 # Bin edges (left-closed, last bin open above) of the drifted features.
@@ -469,7 +474,7 @@ def zone_flow_rank_of(gold: DataFrame) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     """Zones ranked by damped random-walk centrality over all loaded trips."""
-    return zone_flow_rank_of(_gold(spark, root))
+    return zone_flow_rank_of(_stored_gold(spark, root))
 
 
 def stratified_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -487,7 +492,7 @@ def stratified_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42)
 
 def stratified_trip_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Reproducible 1% sample of silver trips at the same rate in every month and vendor."""
-    pipeline = TripPipeline.read(spark, root)
+    pipeline = TripPipeline.read(spark, root).stored()
     months = [month for _, month in pipeline.accepted_list()]
     return stratified_sample(pipeline.silver(months), fraction, seed)
 
