@@ -10,6 +10,8 @@ number in the label (Item2 before Item10).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
@@ -72,27 +74,17 @@ def rejected_documents(docs: DataFrame, column: str = "doc") -> DataFrame:
     )
 
 
-def latest_items(items: DataFrame) -> DataFrame:
+def latest_items(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The last write of every ID: item_id, attributes, doc_id, loaded_at.
 
-    ``max_by`` is a partial aggregate, so an ID written millions of times is
-    reduced on every task before the shuffle.
+    With ``by``, the last write within each value of those columns, which come
+    first. ``max_by`` is a partial aggregate, so an ID written millions of
+    times is reduced on every task before the shuffle.
     """
-    last = items.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(
+    last = items.where(F.col("item_id").isNotNull()).groupBy(*by, "item_id").agg(
         F.max_by(F.struct("attributes", "doc_id", "loaded_at"), write_order()).alias("_w")
     )
-    return last.select("item_id", "_w.attributes", "_w.doc_id", "_w.loaded_at")
-
-
-def upsert_items(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace whole items of ``target`` by ID with the latest of ``updates``.
-
-    IDs not in ``updates`` keep their row; updated IDs take the new row with
-    exactly its attributes (no merge).
-    """
-    latest = latest_items(updates)
-    kept = target.join(latest.select("item_id"), "item_id", "left_anti")
-    return kept.unionByName(latest)
+    return last.select(*by, "item_id", "_w.attributes", "_w.doc_id", "_w.loaded_at")
 
 
 def item_history(items: DataFrame) -> DataFrame:

@@ -49,14 +49,17 @@ class Lake:
         # The partition column comes back last; restore the table's column order.
         return reader.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
-    def _partition_files(self, table: tuple[str, str], month: str) -> set[str]:
-        """Names of the files of one month's partition; none if it doesn't exist."""
+    def folder_names(self, path: str) -> set[str]:
+        """Names of the files and folders directly in a folder; none if it doesn't exist."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.month_path(table, month))
+        p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)
         return {f.getPath().getName() for f in fs.listStatus(p)} if fs.exists(p) else set()
 
+    def _partition_files(self, table: tuple[str, str], month: str) -> set[str]:
+        return self.folder_names(self.month_path(table, month))
+
     def replace_months(self, df: DataFrame, table: tuple[str, str], months: Iterable[str]) -> None:
         """Replace each listed month's partition with the matching rows of ``df``.
 

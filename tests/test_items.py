@@ -7,9 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from meterflow.operators import items as I
-from meterflow.plans.items import load_items
+from meterflow.plans.items import ITEM_QUARANTINE, QUARANTINE_SCHEMA, load_items, load_items_daily
+from meterflow.sources.item_table import ItemTable
 from meterflow.sources.lake import Lake
 
 
@@ -82,3 +87,62 @@ def test_history_matches_a_sequential_replay(spark):
     current = {(r.item_id, tuple(sorted(r.attributes.items()))) for r in I.item_history(flat).where("is_current").collect()}
     loaded = {(r.item_id, tuple(sorted(r.attributes.items()))) for r in I.latest_items(flat).collect()}
     assert current == loaded
+
+
+def written_files(root):
+    return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+
+
+def test_a_load_of_one_item_rewrites_only_its_bucket(spark, scratch):
+    lake = Lake(spark, scratch)
+    many = {f"Item{i}": item(ID=str(i), Name="a") for i in range(200)}
+    load_items(lake, docs(spark, [(1, T0, "initial-load", json.dumps(many))]), "first")
+    before = written_files(scratch + "/items/current")
+    one = docs(spark, [(2, T0, "bulk-sync", json.dumps({"Item1": item(ID="7", City="b")}))])
+    out = {r.item_id: r.attributes for r in load_items(lake, one, "second").collect()}
+    assert len(out) == 200 and out["7"] == {"ID": "7", "City": "b"} and out["8"] == {"ID": "8", "Name": "a"}
+    after = written_files(scratch + "/items/current")
+    assert before.items() <= after.items()
+    assert len({Path(p).parent for p in after.keys() - before.keys()}) == 1
+
+
+def test_a_load_that_fails_leaves_the_table_and_can_be_repeated(spark, scratch):
+    lake = Lake(spark, scratch)
+    load_items(lake, sample(spark), "first")
+    held = sorted(r.item_id for r in ItemTable(lake).read().collect())
+    writes = ItemTable(lake).read().withColumn("item_id", F.concat("item_id", F.lit("-new")))
+    stop = F.when(F.col("item_id") == "3-new", F.raise_error(F.lit("stop"))).otherwise(F.col("doc_id"))
+    with pytest.raises(Exception, match="stop"):
+        ItemTable(lake).apply(writes.withColumn("doc_id", stop.cast("long")), "second", list(range(16)))
+    assert ItemTable(lake).loads == ["first"]
+    assert sorted(r.item_id for r in ItemTable(lake).read().collect()) == held
+    for _ in range(2):  # repeated, and repeated again after it completed
+        ItemTable(lake).apply(writes, "second")
+    assert ItemTable(lake).loads == ["first", "second"] and ItemTable(lake).read().count() == 2 * len(held)
+
+
+def test_daily_loads_report_changes_and_end_at_the_full_load(spark, scratch):
+    lake = Lake(spark, scratch + "/daily")
+    undated = (7, None, "bulk-sync", json.dumps({"Item1": {"ID": {"N": "2"}, "Age": {"S": "36"}, "Name": {"S": "Tomas"}}}))
+    all_docs = sample(spark).unionByName(docs(spark, [undated]))
+    report = {r.load_date and r.load_date.day: tuple(r)[1:] for r in load_items_daily(lake, all_docs).collect()}
+    # documents, inserted, replaced, unchanged, items_after
+    assert report == {
+        None: (1, 1, 0, 0, 1),
+        1: (1, 1, 0, 1, 2),
+        2: (1, 1, 1, 0, 3),
+        3: (1, 0, 0, 0, 3),
+        4: (1, 0, 0, 0, 3),
+        5: (1, 0, 0, 0, 3),
+        6: (1, 0, 0, 1, 3),
+    }
+    whole = load_items(Lake(spark, scratch + "/whole"), all_docs)
+    assert sorted(map(str, ItemTable(lake).read().collect())) == sorted(map(str, whole.collect()))
+    assert load_items_daily(lake, all_docs).count() == 0
+    assert lake.read(ITEM_QUARANTINE, QUARANTINE_SCHEMA).count() == 3
+
+
+def test_no_documents_give_an_empty_table(spark, scratch):
+    lake = Lake(spark, scratch)
+    assert load_items_daily(lake, docs(spark, [])).count() == 0
+    assert load_items(lake, docs(spark, [])).count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same
 
-from meterflow.plans import audits, layers, replacements, reports, stream_jobs, trip_history, validation
+from meterflow.plans import audits, items, layers, replacements, reports, stream_jobs, trip_history, validation
 
 CASES = [
     (validation.quality_gate, validation.QUALITY_GATE_SQL),
@@ -55,6 +55,7 @@ CASES = [
     (reports.duration_percentiles, reports.DURATION_PERCENTILES_SQL),
     (reports.revenue_cube, reports.REVENUE_CUBE_SQL),
     (reports.long_trip_outliers, reports.LONG_TRIP_OUTLIERS_SQL),
+    (items.keyed_item_daily_loads, items.KEYED_ITEM_DAILY_LOADS_SQL),
     (stream_jobs.stream_trips_to_lake, stream_jobs.STREAM_TRIPS_TO_LAKE_SQL),
     (stream_jobs.stream_zone_window_counts, stream_jobs.STREAM_ZONE_WINDOW_COUNTS_SQL),
     (stream_jobs.stream_sliding_revenue, stream_jobs.STREAM_SLIDING_REVENUE_SQL),
