@@ -28,8 +28,8 @@ class Lake:
         layer, name = table
         return f"{self.warehouse}/{layer}/{name}"
 
-    def month_path(self, table: tuple[str, str], month: str) -> str:
-        return f"{self.path(table)}/{C.PARTITION_COLUMN}={month}"
+    def month_path(self, table: tuple[str, str], month: str, by: str = C.PARTITION_COLUMN) -> str:
+        return f"{self.path(table)}/{by}={month}"
 
     def exists(self, table: tuple[str, str]) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -57,12 +57,13 @@ class Lake:
         fs = p.getFileSystem(conf)
         return {f.getPath().getName() for f in fs.listStatus(p)} if fs.exists(p) else set()
 
-    def _partition_files(self, table: tuple[str, str], month: str) -> set[str]:
-        return self.folder_names(self.month_path(table, month))
-
-    def replace_months(self, df: DataFrame, table: tuple[str, str], months: Iterable[str]) -> None:
+    def replace_months(
+        self, df: DataFrame, table: tuple[str, str], months: Iterable[str], by: str = C.PARTITION_COLUMN
+    ) -> None:
         """Replace each listed month's partition with the matching rows of ``df``.
 
+        ``by`` is the column that holds the month and partitions the table.
+
         All months are written in ONE job with dynamic partition overwrite,
         which swaps a partition only once its new files are complete; if the
         write fails, the old rows stay. A month that existed and got no new
@@ -72,17 +73,17 @@ class Lake:
         months = sorted(set(months))
         if not months:
             return
-        before = {m: self._partition_files(table, m) for m in months}
+        before = {m: self.folder_names(self.month_path(table, m, by)) for m in months}
         (
-            df.where(F.col(C.PARTITION_COLUMN).isin(months))
+            df.where(F.col(by).isin(months))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(C.PARTITION_COLUMN)
+            .partitionBy(by)
             .parquet(self.path(table))
         )
         for m in months:
-            if before[m] and before[m] == self._partition_files(table, m):
-                df.limit(0).drop(C.PARTITION_COLUMN).write.mode("overwrite").parquet(self.month_path(table, m))
+            if before[m] and before[m] == self.folder_names(self.month_path(table, m, by)):
+                df.limit(0).drop(by).write.mode("overwrite").parquet(self.month_path(table, m, by))
 
     def put(self, df: DataFrame, table: tuple[str, str], key: str) -> None:
         """Write rows, replacing those already stored under the same values of ``key``."""

@@ -7,7 +7,8 @@ newly landed file. Each micro-batch is handled by ``foreachBatch``:
 2. every check is appended to the validation history;
 3. per month, the batch's latest accepted file (by landed_at, file_id)
    replaces that month in bronze, silver and both gold tables;
-4. one log row per file (status, batch id) is written under the batch id.
+4. whatever follows the layers, such as a dashboard, is told which months changed;
+5. one log row per file (status, batch id) is written under the batch id.
 
 The stream checkpoint records which manifest files were processed, so a
 restart never handles a file twice, and a batch replayed after a crash
@@ -17,6 +18,8 @@ is rejected keeps the content of its last loaded file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -28,6 +31,10 @@ from meterflow.plans.loads import record_validation, replace_layers
 from meterflow.session import bounded_broadcast, materialize, read_table
 from meterflow.sources.lake import Lake
 
+# Called with the lake and the replaced months, each with its new file. A batch
+# replayed after a crash calls it again.
+OnLoad = Callable[[Lake, dict[str, int]], None]
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
@@ -56,7 +63,7 @@ def manifest_stream(spark: SparkSession, folder: str, file_glob: str = "landing_
     return spark.readStream.schema(MANIFEST_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
 
 
-def ingest_batch(lake: Lake, trips: DataFrame, files: DataFrame, batch_id: int) -> None:
+def ingest_batch(lake: Lake, trips: DataFrame, files: DataFrame, batch_id: int, on_load: OnLoad | None = None) -> None:
     """Gate and load one micro-batch of newly landed files."""
     files = files.select(*MANIFEST_SCHEMA.fieldNames())
     n_files = files.count()
@@ -78,6 +85,8 @@ def ingest_batch(lake: Lake, trips: DataFrame, files: DataFrame, batch_id: int)
     months = [r.batch_month for r in loaded]
     batch_rows = trips.where(F.col("file_id").isin([r.file_id for r in loaded])).join(bounded_broadcast(current, n_files), "file_id")
     replace_layers(lake, T.bronze_rows(batch_rows, "batch_month"), months)
+    if on_load and loaded:
+        on_load(lake, {r.batch_month: r.file_id for r in loaded})
     log = judged.select(
         "file_id",
         "batch_month",
@@ -87,13 +96,15 @@ def ingest_batch(lake: Lake, trips: DataFrame, files: DataFrame, batch_id: int)
     log.write.mode("overwrite").parquet(f"{lake.path(INGEST_LOG)}/batch_id={batch_id}")
 
 
-def ingest_files(spark: SparkSession, root: str, warehouse: str, manifest_folder: str | None = None) -> None:
+def ingest_files(
+    spark: SparkSession, root: str, warehouse: str, manifest_folder: str | None = None, on_load: OnLoad | None = None
+) -> None:
     """Process every manifest row not yet seen by the checkpoint, then stop."""
     lake = Lake(spark, warehouse)
     trips = read_table(spark, root, "trip_records")
     stream = manifest_stream(spark, manifest_folder or root)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(lake, trips, batch, batch_id))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(lake, trips, batch, batch_id, on_load))
         .option("checkpointLocation", f"{lake.warehouse}/checkpoints/landing")
         .trigger(availableNow=True)
         .start()
