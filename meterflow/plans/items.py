@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from meterflow.operators import items as I
-from meterflow.session import fresh_dir, read_table
+from meterflow.session import fresh_dir, materialize, read_table
 from meterflow.sources.item_table import ItemTable
 from meterflow.sources.lake import Lake
 
@@ -109,8 +109,11 @@ def keyed_item_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_item_history(spark: SparkSession, root: str) -> DataFrame:
-    """Slowly changing history: one row per version of each ID with validity."""
-    return I.item_history(I.flatten_items(_documents(spark, root)))
+    """Slowly changing history: one row per version of each ID with validity.
+
+    The ordered steps read the writes several times, so these are parsed once and stored.
+    """
+    return I.item_history(materialize(I.flatten_items(_documents(spark, root)), "item-writes"))
 
 
 def keyed_item_rejections(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from meterflow.plans.feature_selection import select_features
+from meterflow.plans.models import prediction_drift
 from meterflow.plans.pipeline import TripPipeline
 from meterflow.plans.promotion import model_path, promote_models
 from meterflow.sources.lake import Lake
@@ -44,3 +45,12 @@ def test_a_rerun_keeps_verdicts_and_scores_with_the_stored_champion(spark, mid_r
     assert second[1].promoted == (second[1].challenger_rmse < second[1].champion_rmse)
     assert all(r.challenger_rmse <= 0.9 * r.baseline_rmse for r in second)
     assert sorted(promote_models(lake, gold).collect()) == second and os.path.getmtime(model_path(lake, months[3])) == changed
+
+
+def test_drift_covers_every_month_after_training(spark, small_root):
+    report = {(r.recent_window, r.feature): r for r in prediction_drift(spark, small_root).collect()}
+    assert len(report) == 8
+    rows = {r.batch_month: r.n for r in TripPipeline.read(spark, small_root).gold_bi().groupBy("batch_month").agg(F.count("*").alias("n")).collect()}
+    distance = report["latest_months", "trip_distance"]
+    assert distance.recent_rows == sum(rows[m] for m in sorted(rows)[-2:])
+    assert distance.reference_rows + distance.recent_rows == sum(rows.values())
