@@ -28,7 +28,7 @@ from meterflow import contract as C
 from meterflow.operators import quality as Q
 from meterflow.operators import transforms as T
 from meterflow.plans.loads import record_validation, replace_layers
-from meterflow.session import bounded_broadcast, materialize, read_table
+from meterflow.session import bounded_broadcast, matching, materialize, read_table
 from meterflow.sources.lake import Lake
 
 # Called with the lake and the replaced months, each with its new file. A batch
@@ -60,7 +60,7 @@ LOG_SCHEMA = StructType(
 
 
 def manifest_stream(spark: SparkSession, folder: str, file_glob: str = "landing_files*.parquet") -> DataFrame:
-    return spark.readStream.schema(MANIFEST_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+    return spark.readStream.schema(MANIFEST_SCHEMA).parquet(matching(folder, file_glob))
 
 
 def ingest_batch(lake: Lake, trips: DataFrame, files: DataFrame, batch_id: int, on_load: OnLoad | None = None) -> None:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from meterflow.plans import stream_jobs
 from meterflow.streaming import trips as S
 
 SCHEMA = pa.schema(
@@ -191,3 +192,16 @@ def test_order_of_batches_does_not_change_the_tables(spark, scratch):
     seen, late, counted = results[0]
     assert len(seen) == counted == 3 and [r[0] for r in late] == ["b"]
     assert seen[0][-1] == T0 + dt.timedelta(minutes=10, seconds=30)
+
+
+def folder_topic(scratch):
+    """The topic's table as a folder of two part files; trip "a" comes twice."""
+    table = scratch + "/trip_messages.parquet"
+    land(table, "part-0.parquet", [message("a", 0, T0), message("b", 1, T0 + dt.timedelta(minutes=20))])
+    land(table, "part-1.parquet", [message("a", 2, T0, delay_s=900), message("c", 3, T0, delay_s=900)])
+    return scratch
+
+
+def test_daily_totals_of_a_topic_in_part_files(spark, scratch):
+    rows = stream_jobs.stream_daily_vendor_totals(spark, folder_topic(scratch)).collect()
+    assert [tuple(r) for r in rows] == [(T0.date(), 2, 3, 30.0, 3.0)]
