@@ -205,3 +205,7 @@ def folder_topic(scratch):
 def test_daily_totals_of_a_topic_in_part_files(spark, scratch):
     rows = stream_jobs.stream_daily_vendor_totals(spark, folder_topic(scratch)).collect()
     assert [tuple(r) for r in rows] == [(T0.date(), 2, 3, 30.0, 3.0)]
+
+
+def test_late_messages_of_a_topic_in_part_files(spark, scratch):
+    assert [r.trip_key for r in stream_jobs.stream_late_messages(spark, folder_topic(scratch)).collect()] == ["c"]
