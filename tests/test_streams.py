@@ -209,3 +209,11 @@ def test_daily_totals_of_a_topic_in_part_files(spark, scratch):
 
 def test_late_messages_of_a_topic_in_part_files(spark, scratch):
     assert [r.trip_key for r in stream_jobs.stream_late_messages(spark, folder_topic(scratch)).collect()] == ["c"]
+
+
+def test_sliding_revenue_of_a_topic_in_part_files(spark, scratch):
+    rows = stream_jobs.stream_sliding_revenue(spark, folder_topic(scratch)).collect()
+    quarter = dt.timedelta(minutes=15)
+    assert {r.window_start: r.trips for r in rows} == {
+        T0 - 3 * quarter: 2, T0 - 2 * quarter: 3, T0 - quarter: 3, T0: 3, T0 + quarter: 1
+    }
