@@ -217,3 +217,8 @@ def test_sliding_revenue_of_a_topic_in_part_files(spark, scratch):
     assert {r.window_start: r.trips for r in rows} == {
         T0 - 3 * quarter: 2, T0 - 2 * quarter: 3, T0 - quarter: 3, T0: 3, T0 + quarter: 1
     }
+
+
+def test_zone_windows_of_a_topic_in_part_files(spark, scratch):
+    rows = stream_jobs.stream_zone_window_counts(spark, folder_topic(scratch)).collect()
+    assert {r.window_start: r.trips for r in rows} == {T0: 2, T0 + dt.timedelta(minutes=15): 1}
