@@ -11,6 +11,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from builder import landed_file, trip, write_root
 from pyspark.sql import functions as F
 
 from meterflow.plans import stream_jobs
@@ -222,3 +223,11 @@ def test_sliding_revenue_of_a_topic_in_part_files(spark, scratch):
 def test_zone_windows_of_a_topic_in_part_files(spark, scratch):
     rows = stream_jobs.stream_zone_window_counts(spark, folder_topic(scratch)).collect()
     assert {r.window_start: r.trips for r in rows} == {T0: 2, T0 + dt.timedelta(minutes=15): 1}
+
+
+def test_each_trip_of_a_topic_in_part_files_is_scored_once(spark, scratch):
+    landed = [landed_file(k, f"2023-0{k}", dt.datetime(2023, k + 1, 2)) for k in (1, 2, 3)]
+    root = write_root(folder_topic(scratch), landed, [(k, trip(tip_amount=t)) for k in (1, 2, 3) for t in (1.0, 3.0)])
+    rows = stream_jobs.stream_trip_scoring(spark, root).collect()
+    assert sorted(r.trip_key for r in rows) == ["a", "b", "c"]
+    assert all(0 <= r.predicted_tip_rate <= 100 for r in rows)
