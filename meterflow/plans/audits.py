@@ -15,6 +15,7 @@ from meterflow import contract as C
 from meterflow.functions.columns import month_start, seconds_between
 from meterflow.operators import transforms as T
 from meterflow.plans.pipeline import LAYER_SQL_CTES, TripPipeline
+from meterflow.session import even_tasks
 from meterflow.sources.landing import Landing
 
 # ---------------------------------------------------------------------------
@@ -100,7 +101,7 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
 
 def duplicate_trip_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal bronze rows with more than one member, with their size."""
-    return duplicate_groups(TripPipeline.read(spark, root).bronze())
+    return duplicate_groups(even_tasks(TripPipeline.read(spark, root).bronze()))
 
 
 LONG_DURATION_SECONDS = 43_200
