@@ -8,7 +8,8 @@ rows and an emptied month really becomes empty. Other months are untouched.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,22 @@ from pyspark.sql.types import StructType
 from meterflow import contract as C
 
 
+# Month files that one task writes at the same time.
+MOST_OPEN_FILES = 64
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def _open_files(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let a task write so many partitions at once; only rows of further ones are sorted first."""
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 class Lake:
     """The tables of one warehouse folder."""
 
@@ -74,13 +91,14 @@ class Lake:
         if not months:
             return
         before = {m: self.folder_names(self.month_path(table, m, by)) for m in months}
-        (
-            df.where(F.col(by).isin(months))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(by)
-            .parquet(self.path(table))
-        )
+        with _open_files(self.spark, min(len(months), MOST_OPEN_FILES)):
+            (
+                df.where(F.col(by).isin(months))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(by)
+                .parquet(self.path(table))
+            )
         for m in months:
             if before[m] and before[m] == self.folder_names(self.month_path(table, m, by)):
                 df.limit(0).drop(by).write.mode("overwrite").parquet(self.month_path(table, m, by))
