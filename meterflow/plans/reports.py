@@ -364,6 +364,17 @@ def approx_route_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def longest_trips(gold: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` longest trips of each month under a fixed order.
+
+    The n largest distances of a month say which trips can be among them, so
+    that only these few are sorted as whole rows.
+    """
+    month = "batch_month"
+    far = top_n_per_group(gold.select(month, "trip_distance").distinct(), [month], [F.col("trip_distance").desc()], n)
+    # no limit for a month with fewer distances
+    least = far.groupBy(month).agg(F.when(F.count("trip_distance") == n, F.min("trip_distance")).alias("_least"))
+    near_top = F.col("_least").isNull() | (F.col("trip_distance") >= F.col("_least"))
+    gold = gold.join(F.broadcast(least), month).where(near_top).select(*gold.columns)
     order = [
         F.col("trip_distance").desc(),
         F.col("pickup_datetime").asc(),
