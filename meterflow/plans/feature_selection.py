@@ -83,8 +83,9 @@ def select_features(train: DataFrame, candidates: list[str], label: str) -> dict
     are never selected. ``train`` must have rows.
     """
     rows = materialize(binned(train, [*candidates, label]), "binned")
-    values = train.agg(*[F.count_distinct(F.coalesce(F.hash(c), F.lit(0))).alias(c) for c in candidates]).first()
-    varied = [c for c in candidates if values[c] > 1]
+    # a null has a hash too; two hashes that differ need no table of all values
+    differ = train.agg(*[(F.min(F.hash(c)) != F.max(F.hash(c))).alias(c) for c in candidates]).first()
+    varied = [c for c in candidates if differ[c]]
     scores = _gains(rows, candidates, label, None)
     everything = _gains(rows.withColumn("_same", F.col(label)), ["_same"], label, None)["_same"]
     chosen: list[str] = []
