@@ -68,22 +68,27 @@ def order_struct(*cols: str | Column) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def totals_before(events: DataFrame, key: str | Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+def totals_before(
+    events: DataFrame, key: str | Sequence[str], time: str, values: Sequence[str], asked: str | None = None
+) -> DataFrame:
     """For every key and instant of ``events``, the totals of all earlier instants.
 
     Returns the key, ``time`` and ``values``: what rows of the same key with a
     smaller ``time`` add up to, 0 before the first. Rows that only ask for the
-    totals at their time carry zeros. Keys and times can't be null.
+    totals at their time carry zeros. Keys and times can't be null. With
+    ``asked``, only instants with an event for which that column is true come back.
 
     Events of one instant are summed first. Running totals are then taken
     within each day of a key, and each day starts from the sum of the days
     before it, so the longest sorted run is one day of one key.
     """
     k = _keys(key)
-    ticks = events.groupBy(*k, time).agg(*[F.sum(v).alias(v) for v in values]).withColumn("_day", F.to_date(time))
-    days = ticks.groupBy(*k, "_day").agg(*[F.sum(v).alias(v) for v in values])
+    wanted = (F.bool_or(asked) if asked else F.lit(True)).alias("_asked")
+    ticks = events.groupBy(*k, time).agg(*[F.sum(v).alias(v) for v in values], wanted).withColumn("_day", F.to_date(time))
+    # from the events themselves: tasks sum up whole days before anything moves
+    days = events.groupBy(*k, F.to_date(time).alias("_day")).agg(*[F.sum(v).alias(v) for v in values])
     earlier_days = Window.partitionBy(*k).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select(*k, "_day", *[F.coalesce(F.sum(v).over(earlier_days), F.lit(0)).alias(f"_{v}") for v in values])
     same_day = Window.partitionBy(*k, "_day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    running = ticks.select(*k, time, "_day", *[F.coalesce(F.sum(v).over(same_day), F.lit(0)).alias(v) for v in values])
-    return running.join(carried, [*k, "_day"]).select(*k, time, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])
+    running = ticks.select(*k, time, "_day", "_asked", *[F.coalesce(F.sum(v).over(same_day), F.lit(0)).alias(v) for v in values])
+    return running.where("_asked").join(carried, [*k, "_day"]).select(*k, time, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])

@@ -56,17 +56,24 @@ def with_trip_history(trips: DataFrame) -> DataFrame:
     recent = F.when(F.col("kind") != "finish", F.col("n")).otherwise(0)
     done = F.when(F.col("kind") == "finish", F.col("n")).otherwise(0)
     zone_runs = zone_runs.select(
-        "pickup_locationid", "at", recent.alias("zone_trips_last_hour"), done.alias("zone_trips"), F.col("total").alias("zone_tips")
+        "pickup_locationid",
+        "at",
+        recent.alias("zone_trips_last_hour"),
+        done.alias("zone_trips"),
+        F.col("total").alias("zone_tips"),
+        (F.col("kind") == "start").alias("starts"),
     )
-    zones = totals_before(zone_runs, "pickup_locationid", "at", ["zone_trips_last_hour", "zone_trips", "zone_tips"])
+    zones = totals_before(zone_runs, "pickup_locationid", "at", ["zone_trips_last_hour", "zone_trips", "zone_tips"], "starts")
 
     route = ["pickup_locationid", "dropoff_locationid"]
     route_runs = known.where("dropoff_locationid IS NOT NULL").select(
         *route,
         _events(start=(start, none, none), finish=(finish, one, seconds_between("pickup_datetime", "dropoff_datetime"))),
     )
-    route_runs = route_runs.select(*route, "at", F.col("n").alias("route_trips"), F.col("total").alias("route_seconds"))
-    routes = totals_before(route_runs, route, "at", ["route_trips", "route_seconds"])
+    route_runs = route_runs.select(
+        *route, "at", F.col("n").alias("route_trips"), F.col("total").alias("route_seconds"), (F.col("kind") == "start").alias("starts")
+    )
+    routes = totals_before(route_runs, route, "at", ["route_trips", "route_seconds"], "starts")
 
     # both histories meet before the trips are joined, which moves the trips once
     history = routes.join(zones, ["pickup_locationid", "at"]).select(
