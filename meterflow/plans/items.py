@@ -46,7 +46,7 @@ def quarantine_items(lake: Lake, docs: DataFrame) -> None:
 def load_items(lake: Lake, docs: DataFrame, name: str = "all") -> DataFrame:
     """Upsert the documents' items as one load and return the item table.
 
-    Only the buckets of written IDs are rewritten. Documents and items that
+    Only buckets of written IDs get new files. Documents and items that
     can't load go to the quarantine table. A load that completed under the
     same name isn't applied again.
     """
@@ -76,7 +76,9 @@ def load_items_daily(lake: Lake, docs: DataFrame) -> DataFrame:
     latest.write.partitionBy("load").parquet(parsed)
     writes = lake.spark.read.schema(latest.schema).parquet(parsed)
     bucket = table.bucket_of("item_id")
-    touched = {r.load: r.buckets for r in writes.groupBy("load").agg(F.collect_set(bucket).alias("buckets")).collect()}
+    touched: dict[str, dict[int, int]] = {}
+    for r in writes.groupBy("load", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("items")).collect():
+        touched.setdefault(r.load, {})[r.bucket] = r["items"]
 
     per_day = waiting.groupBy("load", "load_date").agg(F.count(F.lit(1)).alias("documents"))
     days = sorted(r.load for r in per_day.select("load").collect())
@@ -85,7 +87,7 @@ def load_items_daily(lake: Lake, docs: DataFrame) -> DataFrame:
         own = lake.spark.read.schema(latest.drop("load").schema).parquet(f"{parsed}/load={load}") if load in touched else (
             latest.drop("load").limit(0)
         )
-        table.apply(own, load, touched.get(load, []))
+        table.apply(own, load, touched.get(load, {}))
 
     changes = ("inserted", "replaced", "unchanged")
     if not days:

@@ -1,24 +1,32 @@
 """The stored item table: one row per item ID, split into buckets by a hash of the ID.
 
-A load writes a folder of its own with new copies of the buckets it touches,
-so its cost follows what it changes and not the size of the table:
+A load writes its own items into a folder of its own, so its cost follows what
+it changes and not the size of the table:
 
     {warehouse}/items/current/buckets={count}/load={number}_{name}/bucket={n}/
 
-Spark marks the folder as complete once every file is in place. A reader takes
-each bucket from the last complete load that wrote it. Until the mark exists,
-and after a load that broke off, readers see the table as it was before; the
-next attempt writes the same folder again. Superseded copies stay readable for
-jobs that are still using them, and are left to the retention rules of the
-warehouse.
+The newest row of an ID counts. To keep the parts of a bucket few, a load that
+finds three parts of one size there writes them again, merged with its own
+items, as one part of the next size. So each row is written again only as
+often as the number of loads has grown fourfold.
+
+Spark marks the folder as complete once every file is in place. Readers only
+look at complete loads. Until the mark exists, and after a load that broke off,
+they see the table as it was before; the next attempt writes the same folder
+again. Merged parts stay readable for jobs that are still using them, and are
+left to the retention rules of the warehouse.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
+from meterflow.session import bounded_broadcast
 from meterflow.sources.lake import Lake
 
 ITEM_TABLE = ("items", "current")
@@ -33,7 +41,10 @@ ITEM_SCHEMA = StructType(
 STORED_SCHEMA = StructType(
     ITEM_SCHEMA.fields + [StructField("written_by", StringType()), StructField("change", StringType())]
 )
+PARTITIONS = [StructField("load", StringType()), StructField("bucket", IntegerType())]
 COMPLETE = "_SUCCESS"
+# Parts of one size that become one part of the next size.
+FAN_IN = 4
 
 
 def same_attributes(left: str, right: str) -> Column:
@@ -41,6 +52,12 @@ def same_attributes(left: str, right: str) -> Column:
     return F.array_sort(F.map_entries(left)) == F.array_sort(F.map_entries(right))
 
 
+def newest(rows: DataFrame, *columns: str) -> DataFrame:
+    """Of each ID, the named columns of the row that the last load wrote."""
+    last = rows.groupBy("item_id").agg(F.max_by(F.struct(*columns), "load").alias("_r"))
+    return last.select("item_id", *[F.col("_r")[c].alias(c) for c in columns])
+
+
 class ItemTable:
     """Items by ID under one warehouse folder; one writer at a time.
 
@@ -55,68 +72,93 @@ class ItemTable:
         self.buckets = int(made[0]) if made else buckets
         self.path = f"{root}/buckets={self.buckets}"
         self.loads: list[str] = []
-        self._folders: dict[int, str] = {}
+        # of each bucket, oldest first: how many loads a part covers, and the number of the load that wrote it
+        self._parts: dict[int, list[tuple[int, int]]] = {}
         for folder in sorted(lake.folder_names(self.path)):
             inside = lake.folder_names(f"{self.path}/{folder}")
             if COMPLETE in inside:
-                self._completed(folder, [int(n.split("=")[1]) for n in inside if n.startswith("bucket=")])
-
-    def _completed(self, folder: str, buckets: list[int]) -> None:
-        self.loads.append(folder.split("_", 1)[1])
-        self._folders |= {b: f"{self.path}/{folder}/bucket={b}" for b in buckets}
+                self._completed(folder.split("_", 1)[1], [int(n.split("=")[1]) for n in inside if n.startswith("bucket=")])
+
+    def _due(self, bucket: int) -> tuple[int, int]:
+        """How many of a bucket's newest parts its next load merges, and how many loads the result covers."""
+        sizes = [size for size, _ in reversed(self._parts.get(bucket, []))]
+        count, size = 0, 1
+        while sizes[count : count + FAN_IN - 1] == [size] * (FAN_IN - 1):
+            count, size = count + FAN_IN - 1, size * FAN_IN
+        return count, size
+
+    def _completed(self, name: str, buckets: list[int]) -> None:
+        for bucket in buckets:
+            count, size = self._due(bucket)
+            parts = self._parts.setdefault(bucket, [])
+            parts[len(parts) - count :] = [(size, len(self.loads))]
+        self.loads.append(name)
 
     def bucket_of(self, item_id: str) -> Column:
         return F.pmod(F.xxhash64(item_id), F.lit(self.buckets)).cast("int")
 
-    def _stored(self, buckets: list[int]) -> DataFrame:
-        folders = [self._folders[b] for b in buckets if b in self._folders]
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ITEM_SCHEMA])
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*folders).select(*ITEM_SCHEMA.fieldNames())
+    def _folder(self, number: int, name: str) -> str:
+        return f"{self.path}/load={number:08d}_{name}"
+
+    def _stored(self, parts: dict[int, list[tuple[int, int]]]) -> DataFrame:
+        """The rows of some parts of each bucket, with the load that wrote them."""
+        buckets: dict[int, list[int]] = {}
+        for bucket, some in parts.items():
+            for _, number in some:
+                buckets.setdefault(number, []).append(bucket)
+        columns = [*ITEM_SCHEMA.fields, PARTITIONS[0]]
+        if not buckets:
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
+        reader = self.spark.read.schema(StructType(STORED_SCHEMA.fields + PARTITIONS)).option("basePath", self.path)
+        wanted = [F.col("load").startswith(f"{n:08d}_") & F.col("bucket").isin(b) for n, b in buckets.items()]
+        rows = reader.parquet(*[self._folder(n, self.loads[n]) for n in sorted(buckets)]).where(reduce(or_, wanted))
+        return rows.select(*[f.name for f in columns])
 
     def read(self) -> DataFrame:
         """Every item as of the last complete load."""
-        return self._stored(sorted(self._folders))
+        return newest(self._stored(self._parts), "attributes", "doc_id", "loaded_at")
 
-    def apply(self, writes: DataFrame, name: str, touched: list[int] | None = None) -> None:
+    def apply(self, writes: DataFrame, name: str, touched: dict[int, int] | list[int] | None = None) -> None:
         """Replace whole items by ID with ``writes`` (at most one row per ID) as load ``name``.
 
-        ``touched`` lists the buckets that ``writes`` falls into, if the caller
-        knows them. A load that is already complete isn't applied again.
+        ``touched`` gives the buckets that ``writes`` falls into, with its rows
+        in each, if the caller knows them. A load that is already complete isn't
+        applied again.
         """
         if name in self.loads:
             return
-        if touched is None:
-            touched = [r[0] for r in writes.select(self.bucket_of("item_id")).distinct().collect()]
-        old = self._stored(touched).select("item_id", F.struct("attributes", "doc_id", "loaded_at").alias("_old"))
-        new = writes.select("item_id", F.struct("attributes", "doc_id", "loaded_at").alias("_new"))
-        written = F.col("_new").isNotNull()
-        change = (
-            F.when(F.col("_old").isNull(), "inserted")
-            .when(same_attributes("_old.attributes", "_new.attributes"), "unchanged")
-            .otherwise("replaced")
-        )
-        rows = old.join(new, "item_id", "full_outer").select(
-            "item_id",
-            F.coalesce("_new", "_old").alias("_row"),
-            F.when(written, F.lit(name)).alias("written_by"),
-            F.when(written, change).alias("change"),
-            self.bucket_of("item_id").alias("bucket"),
-        )
-        folder = f"load={len(self.loads):08d}_{name}"
+        if not isinstance(touched, dict):
+            touched = {r[0]: r[1] for r in writes.groupBy(self.bucket_of("item_id")).count().collect()}
+        number = len(self.loads)
+        rows = writes.select(*ITEM_SCHEMA.fieldNames(), F.lit(name).alias("written_by"))
+        held = {b: self._parts[b] for b in touched if b in self._parts}
+        if held:
+            # only items that this load writes again have to move for the comparison
+            ids = bounded_broadcast(writes.select("item_id"), sum(touched.values()))
+            old = newest(self._stored(held).join(ids, "item_id", "left_semi"), "attributes")
+            rows = rows.join(old.select("item_id", F.struct("attributes").alias("_old")), "item_id", "left")
+            same = same_attributes("_old.attributes", "attributes")
+            change = F.when(F.col("_old").isNull(), "inserted").when(same, "unchanged").otherwise("replaced")
+            rows = rows.withColumn("change", change).drop("_old")
+        else:
+            rows = rows.withColumn("change", F.lit("inserted"))
+        merged = {b: self._parts[b][-count:] for b in touched if (count := self._due(b)[0])}
+        if merged:
+            this = rows.withColumn("load", F.lit(f"{number:08d}_{name}"))
+            rows = newest(this.unionByName(self._stored(merged), allowMissingColumns=True), *STORED_SCHEMA.fieldNames()[1:])
         (
-            rows.select("item_id", "_row.*", "written_by", "change", "bucket")
+            rows.withColumn("bucket", self.bucket_of("item_id"))
             .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy("bucket")
-            .parquet(f"{self.path}/{folder}")
+            .parquet(self._folder(number, name))
         )
-        self._completed(folder, touched)
+        self._completed(name, list(touched))
 
     def changes(self, names: list[str]) -> DataFrame:
         """Items that each of the named loads inserted, replaced or wrote unchanged."""
-        folders = [f"{self.path}/load={i:08d}_{n}" for i, n in enumerate(self.loads) if n in set(names)]
+        folders = [self._folder(i, n) for i, n in enumerate(self.loads) if n in set(names)]
         reader = self.spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", "true")
         return (
             reader.parquet(*folders)

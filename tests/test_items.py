@@ -106,6 +106,22 @@ def test_a_load_of_one_item_rewrites_only_its_bucket(spark, scratch):
     assert len({Path(p).parent for p in after.keys() - before.keys()}) == 1
 
 
+def test_many_small_loads_write_little_and_keep_the_newest_items(spark, scratch):
+    lake = Lake(spark, scratch)
+    many = {f"Item{i}": item(ID=str(i), Name="a") for i in range(200)}
+    load_items(lake, docs(spark, [(0, T0, "initial-load", json.dumps(many))]), "0")
+    for n in range(1, 5):
+        one = {"Item1": item(ID="7", Name=str(n // 2)), "Item2": item(ID=f"new-{n}")}
+        load_items(lake, docs(spark, [(n, T0, "bulk-sync", json.dumps(one))]), str(n))
+    table = ItemTable(lake)
+    held = {r.item_id: r.attributes for r in table.read().collect()}
+    assert len(held) == 204 and held["7"] == {"ID": "7", "Name": "2"} and held["8"] == {"ID": "8", "Name": "a"}
+    changes = {r.load: (r.inserted, r.replaced, r.unchanged) for r in table.changes(table.loads).collect()}
+    assert changes == {"0": (200, 0, 0)} | {str(n): (1, 1 - n % 2, n % 2) if n > 1 else (1, 1, 0) for n in range(1, 5)}
+    # 208 items were written; loads that rewrite whole buckets would store many more rows
+    assert spark.read.option("recursiveFileLookup", "true").parquet(table.path).count() < 260
+
+
 def test_a_load_that_fails_leaves_the_table_and_can_be_repeated(spark, scratch):
     lake = Lake(spark, scratch)
     load_items(lake, sample(spark), "first")
