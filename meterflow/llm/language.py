@@ -19,6 +19,7 @@ from pyspark.sql.functions import arrow_udf
 
 from meterflow.llm.buffers import row_slabs, text_buffer
 from meterflow.llm.storage import documents
+from meterflow.llm.workers import kept_model
 from meterflow.operators.ranking import top_n_per_group
 
 # The sample of labelled text behind each automaton: excerpts and their length.
@@ -116,17 +117,6 @@ class PhraseReader:
         return counts.T * self.bits / size[:, None]
 
 
-_readers: dict[str, PhraseReader] = {}
-
-
-def _reader(key: str, samples: dict[str, bytes]) -> PhraseReader:
-    """The reader of one set of samples, built once per Python worker."""
-    if key not in _readers:
-        _readers.clear()
-        _readers[key] = PhraseReader(samples)
-    return _readers[key]
-
-
 def labelled_samples(labelled: DataFrame) -> dict[str, bytes]:
     """A bounded sample of text per language: excerpts of ``EXCERPTS`` different texts.
 
@@ -157,7 +147,7 @@ def recognise_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = _reader(key, shared.value)
+        reader = kept_model("languages", key, lambda: PhraseReader(shared.value))
         for letters in texts:
             data, offsets = text_buffer(letters)
             best, score = np.full(len(letters), -1), np.zeros(len(letters))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.storage import documents
+from meterflow.llm.workers import in_parts, kept_model
 from meterflow.session import read_table
 
 ERROR_RATE = 0.05
@@ -101,17 +102,6 @@ class LeakFinder:
         return found
 
 
-_finders: dict[str, LeakFinder] = {}
-
-
-def _finder(key: str, items: list, error_rate: float) -> LeakFinder:
-    """The finder of one search, built once per Python worker."""
-    if key not in _finders:
-        _finders.clear()
-        _finders[key] = LeakFinder([t for _, t in items], error_rate)
-    return _finders[key]
-
-
 def _passes(benchmark: DataFrame) -> Iterator[list]:
     """The benchmark's items in blocks of a bounded number of characters."""
     block, chars = [], 0
@@ -144,8 +134,8 @@ def _search(spark: SparkSession, block: list, error_rate: float):
     items, key = spark.sparkContext.broadcast(block), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _finder(key, items.value, error_rate)
-        for batch in batches:
+        finder = kept_model("leaks", key, lambda: LeakFinder([t for _, t in items.value], error_rate))
+        for batch in in_parts(batches):
             matches = batch.column("matches").to_pylist()
             for i, text in enumerate(batch.column("doc").field("text")):
                 found = finder.find(text.as_py())

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.buffers import mix, row_slabs, same_text, shingle_ids, text_buffer, word_ids
 from meterflow.llm.links import connected_components
 from meterflow.llm.storage import documents, scratch, stored
+from meterflow.llm.workers import in_parts
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -88,7 +89,7 @@ def dart_signatures(shingles: np.ndarray, rows: np.ndarray, n_rows: int, size: i
 
 def _sketch(words: int, bands: int, band_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets = text_buffer(batch.column("text"))
             for low, high in row_slabs(offsets, SLAB):
                 part = batch.slice(low, high - low)
@@ -141,7 +142,7 @@ def _shingle_lists(words: int):
     """Map texts to the sorted fingerprints of their shingles, repeats included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets = text_buffer(batch.column("text"))
             for low, high in row_slabs(offsets, SLAB):
                 ids, rows = shingle_ids(*word_ids(data, offsets[low : high + 1]), words)
@@ -157,7 +158,7 @@ def _shingle_lists(words: int):
 
 def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map pairs of shingle lists to their weighted similarity."""
-    for batch in batches:
+    for batch in in_parts(batches):
         left, right = (
             [np.unique(np.frombuffer(v.as_buffer(), np.uint64), return_counts=True) for v in batch.column(c)]
             for c in ("shingles_a", "shingles_b")
@@ -207,7 +208,7 @@ def _first_pairs(members: DataFrame, keep) -> DataFrame:
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each shingle of a text; the nth repeat of a shingle is an element of its own."""
-    for batch in batches:
+    for batch in in_parts(batches):
         lists = [np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column("shingles")]
         size = np.array([len(v) for v in lists], np.int64)
         row, at = np.repeat(np.arange(len(size)), size), np.arange(size.sum())

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.buffers import BYTE_IDS, mix, same_text, text_buffer
 from meterflow.llm.storage import documents, scratch, stored
+from meterflow.llm.workers import in_parts
 
 LENGTH = 200
 Q = 64
@@ -64,7 +65,7 @@ def _segments(length: int, q: int):
     """Map texts to their segments: anchor bucket, content fingerprint, extent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets = text_buffer(batch.column("text"))
             sizes = np.diff(offsets)
             for low in range(int(offsets[0]), int(offsets[-1]) - length + 1, SLAB):
@@ -131,7 +132,7 @@ def _cut(length: int, whole_characters: bool):
     spans_type = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets = text_buffer(batch.column("doc").field("text"))
             found = batch.column("found")
             start, count = (found.flatten().field(f).to_numpy() for f in ("start", "count"))

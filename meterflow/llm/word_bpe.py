@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.storage import documents
+from meterflow.llm.workers import kept_model
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Chunks of text remembered per Python worker in each of two generations.
@@ -70,8 +72,9 @@ class WordCodec:
             n = len(entry.removesuffix(END)) or len(entry)
             self.reach[entry[:3]] = max(n, self.reach.get(entry[:3], 0))
         self.pairs: dict[int, bool] = {}
-        self.recent: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        # ids packed into bytes, which take half the memory of tuples
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         codes = left * len(self.entries) + right
@@ -234,13 +237,13 @@ class WordCodec:
 
     def _learn(self, chunks: set[str]) -> None:
         for special in [c for c in chunks if c.startswith(" ")]:
-            self.recent[special] = (self.special[special[1:]],)
+            self.recent[special] = array("i", [self.special[special[1:]]]).tobytes()
             chunks.remove(special)
         words = [self.words.findall(c) for c in chunks]
         if distinct := list({w for ws in words for w in ws}):
             ids = dict(zip(distinct, self.split_words(distinct), strict=True))
         for chunk, ws in zip(chunks, words, strict=True):
-            self.recent[chunk] = tuple(i for w in ws for i in ids[w])
+            self.recent[chunk] = array("i", [i for w in ws for i in ids[w]]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Token ids of whole texts; a null text has none."""
@@ -255,23 +258,13 @@ class WordCodec:
         if new := new - self.older.keys():
             self._learn(new)
         known = self.recent
-        return [[i for c in chunks for i in known[c]] for chunks in split]
+        return [array("i", b"".join(map(known.__getitem__, chunks))).tolist() for chunks in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The entries of the ids with a space between; special ones included."""
         return " ".join([self.entries[i] for i in ids])
 
 
-_codecs: dict[int, WordCodec] = {}
-
-
-def _codec(definition: str) -> WordCodec:
-    key = hash(definition)
-    if key not in _codecs:
-        _codecs[key] = WordCodec(definition)
-    return _codecs[key]
-
-
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids and decoded text of every whole text.
 
@@ -284,7 +277,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(definition.value)
+        codec = kept_model("words", hash(definition.value), lambda: WordCodec(definition.value))
         for batch in batches:
             for low in range(0, len(batch), 200):
                 part = batch.slice(low, 200)
