Deal the events of trip histories once

Symptom: trip_history_features reads the stored trips five times; running totals and day sums each build and shuffle the same events.
Evidence: On 3.2 million landed trips the query reads 16.9 million rows, shuffles 681 MB and takes 63 CPU seconds; one task holds up to 168 MB.
Fix: totals_before deals each day of a key to one task once and takes both the running totals and the day's sum there. A range frame leaves out events of the same instant, which needed an aggregation before.
Effect: at 1 GB of input CPU 1234 -> 1009 s, shuffle 6.96 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.81 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 839 -> 440 MB; at 6 GB of input CPU 6100 -> 4506 s, shuffle 38.64 -> 28.14 GB, spill 5.99 -> 0.00 GB, read 22.74 -> 16.86 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 973 -> 474 MB; with hot keys, at 1 GB of input CPU 1178 -> 1015 s, shuffle 6.78 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.80 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 839 -> 474 MB.

@@ -78,17 +78,27 @@ def totals_before(
     totals at their time carry zeros. Keys and times can't be null. With
     ``asked``, only instants with an event for which that column is true come back.
 
-    Events of one instant are summed first. Running totals are then taken
-    within each day of a key, and each day starts from the sum of the days
-    before it, so the longest sorted run is one day of one key.
+    A day of a key is dealt to one task once, which takes the running totals
+    within the day and sums the whole day up. Each day then starts from the sum
+    of the days before it, so the longest sorted run is one day of one key.
     """
     k = _keys(key)
-    wanted = (F.bool_or(asked) if asked else F.lit(True)).alias("_asked")
-    ticks = events.groupBy(*k, time).agg(*[F.sum(v).alias(v) for v in values], wanted).withColumn("_day", F.to_date(time))
-    # from the events themselves: tasks sum up whole days before anything moves
-    days = events.groupBy(*k, F.to_date(time).alias("_day")).agg(*[F.sum(v).alias(v) for v in values])
-    earlier_days = Window.partitionBy(*k).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select(*k, "_day", *[F.coalesce(F.sum(v).over(earlier_days), F.lit(0)).alias(f"_{v}") for v in values])
-    same_day = Window.partitionBy(*k, "_day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    running = ticks.select(*k, time, "_day", "_asked", *[F.coalesce(F.sum(v).over(same_day), F.lit(0)).alias(v) for v in values])
-    return running.where("_asked").join(carried, [*k, "_day"]).select(*k, time, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])
+    asks = F.col(asked).cast("int") if asked else F.lit(1)
+    dealt = events.select(*k, time, F.to_date(time).alias("_day"), *values, asks.alias("_asks"))
+    dealt = dealt.where("_day IS NOT NULL").repartition(*k, "_day")
+
+    # timestamps are whole microseconds: one less is the latest earlier instant
+    run = f"PARTITION BY {', '.join(f'`{c}`' for c in [*k, '_day'])} ORDER BY `{time}`"
+    frame = f"({run} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
+    earlier = {v: F.coalesce(F.expr(f"sum(`{v}`) OVER {frame}"), F.lit(0)) for v in [*values, "_asks"]}
+    rows_above = Window.partitionBy(*k, "_day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    # of the rows that ask at one instant, the first stands for all
+    first = earlier.pop("_asks") == F.coalesce(F.sum("_asks").over(rows_above), F.lit(0))
+    running = dealt.select(*k, time, "_day", "_asks", first.alias("_first"), *[total.alias(v) for v, total in earlier.items()])
+
+    # days need every dealt column too, so that Spark deals the events once for both
+    days = dealt.groupBy(*k, "_day").agg(*[F.sum(v).alias(v) for v in values], F.max("_asks").alias("_asks"), F.max(time).alias("_end"))
+    earlier_days = Window.partitionBy(*k).orderBy("_end").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(*k, "_day", "_asks", *[F.coalesce(F.sum(v).over(earlier_days), F.lit(0)).alias(f"_{v}") for v in values])
+    out = running.where("_asks = 1 AND _first").join(carried.where("_asks = 1").drop("_asks"), [*k, "_day"])
+    return out.select(*k, time, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])

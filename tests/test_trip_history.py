@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from meterflow.operators.sequences import totals_before
 from meterflow.operators.transforms import BRONZE_SCHEMA
 from meterflow.plans.trip_history import HISTORY_FEATURES, with_trip_history
 
@@ -58,6 +59,18 @@ def test_a_copy_or_a_later_trip_changes_nothing(spark):
     assert [tuple(r)[-4:] for r in got] == [(1, 1, 600.0, 5.0)] * 2
 
 
+def test_repeated_instants_ask_once_and_count_in_full(spark):
+    at = [DAY, DAY, DAY + dt.timedelta(hours=5), DAY + dt.timedelta(days=2), DAY + dt.timedelta(days=2)]
+    events = spark.createDataFrame(
+        [("a", at[0], 1, True), ("a", at[1], 2, False), ("a", at[2], None, False), ("a", at[3], 4, True), ("a", at[4], 8, True)],
+        "key string, time timestamp_ntz, n long, asks boolean",
+    )
+    asked = totals_before(events, "key", "time", ["n"], "asks").collect()
+    assert sorted((r.time, r.n) for r in asked) == [(at[0], 0), (at[3], 3)]
+    every = totals_before(events, "key", "time", ["n"]).collect()
+    assert sorted((r.time, r.n) for r in every) == [(at[0], 0), (at[2], 3), (at[3], 3)]
+
+
 def test_rows_without_a_time_or_zone_have_no_history(spark):
     rows = [(None, None, 74, 42, 1.0), (DAY, DAY, None, None, 1.0)]
     got = with_trip_history(trips_frame(spark, rows)).select(*HISTORY_FEATURES).collect()
@@ -69,3 +82,15 @@ def test_plan_joins_only_on_equal_keys(spark):
     plan = with_trip_history(trips_frame(spark, []))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert joins and not any("<" in line or "Cross" in line for line in joins)
+
+
+def test_trips_are_read_once_for_each_history(spark, scratch):
+    trips_frame(spark, [(DAY, DAY, 74, 42, 1.0)]).write.parquet(f"{scratch}/trips")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows shared exchanges before it runs
+    try:
+        plan = with_trip_history(spark.read.parquet(f"{scratch}/trips"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # zones, routes and the trips that get the features
+    assert plan.count("FileScan") == 3
