Compare the items of waiting days in one pass

Symptom: keyed_item_daily_loads reads the stored item table again for every day it applies, so its reads grow with days times table size.
Evidence: Spark's event log for the first 30 days of the larger test documents (4,037 documents, 6 local cores): 634,615 rows read, 192 jobs, 39 CPU seconds. On 250 documents over 137 days: 73,564 rows, 867 jobs, 58 CPU seconds.
Fix: One window over all waiting writes tells what each changes of the write before it. Only an ID's first write is compared with the table as it was before the run. Days are still applied and stored one by one; documents are counted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1271 -> 777 s, shuffle 1.67 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 0.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 75 -> 176 MB; at 6 GB of input CPU 2617 -> 1813 s, shuffle 9.96 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 40.99 -> 3.63 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 252 -> 470 MB; with hot keys, at 1 GB of input CPU 1545 -> 838 s, shuffle 1.67 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 0.70 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 75 -> 176 MB.

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from meterflow.operators import items as I
 from meterflow.session import fresh_dir, materialize, read_table
-from meterflow.sources.item_table import ItemTable
+from meterflow.sources.item_table import ItemTable, with_repeat_changes
 from meterflow.sources.lake import Lake
 
 ITEM_QUARANTINE = ("items", "quarantine")
@@ -61,9 +61,11 @@ def load_items_daily(lake: Lake, docs: DataFrame) -> DataFrame:
     """Apply each waiting day's documents as a load of its own, in date order.
 
     A day is the calendar date of ``loaded_at``; documents without one load
-    first. Days that the table already holds are skipped. The waiting documents
-    are parsed once, into one folder per day. One row per day applied: what it
-    inserted, replaced and wrote without a change, and the items held after it.
+    first. Days that the table already holds are skipped. The waiting items are
+    written into one folder per day, each with what it changes of the day before
+    that wrote it last; only its first write is compared with the stored table.
+    One row per day applied: what it inserted, replaced and wrote without a
+    change, and the items held after it.
     """
     table = ItemTable(lake)
     day = F.to_date("loaded_at")
@@ -72,7 +74,7 @@ def load_items_daily(lake: Lake, docs: DataFrame) -> DataFrame:
     quarantine_items(lake, waiting)
 
     parsed = fresh_dir(lake.spark, "item-writes")
-    latest = I.latest_items(I.flatten_items(waiting), by=["load"])
+    latest = with_repeat_changes(I.latest_items(I.flatten_items(waiting), by=["load"]))
     latest.write.partitionBy("load").parquet(parsed)
     writes = lake.spark.read.schema(latest.schema).parquet(parsed)
     bucket = table.bucket_of("item_id")
@@ -81,22 +83,24 @@ def load_items_daily(lake: Lake, docs: DataFrame) -> DataFrame:
         touched.setdefault(r.load, {})[r.bucket] = r["items"]
 
     per_day = waiting.groupBy("load", "load_date").agg(F.count(F.lit(1)).alias("documents"))
-    days = sorted(r.load for r in per_day.select("load").collect())
-    for load in days:
+    days = sorted(per_day.collect(), key=lambda r: r.load)  # one row per day
+    per_day = lake.spark.createDataFrame(days, per_day.schema)
+    changes = ("inserted", "replaced", "unchanged")
+    if not days:
+        return per_day.select("load_date", "documents", *[F.lit(0).cast("long").alias(c) for c in (*changes, "items_after")])
+
+    before = table.parts()
+    held = table.read().count() if before else 0
+    for load in (r.load for r in days):
         # one folder per day: a load reads its own writes only
         own = lake.spark.read.schema(latest.drop("load").schema).parquet(f"{parsed}/load={load}") if load in touched else (
             latest.drop("load").limit(0)
         )
-        table.apply(own, load, touched.get(load, {}))
+        table.apply(own, load, touched.get(load, {}), before)
 
-    changes = ("inserted", "replaced", "unchanged")
-    if not days:
-        return per_day.select("load_date", "documents", *[F.lit(0).cast("long").alias(c) for c in (*changes, "items_after")])
-    report = per_day.join(table.changes(days), "load", "left").fillna(0, list(changes))
-    held = table.read().count()
-    later = Window.orderBy(F.desc("load")).rowsBetween(Window.unboundedPreceding, -1)  # one row per day
-    inserted_later = F.coalesce(F.sum("inserted").over(later), F.lit(0))
-    return report.select("load_date", "documents", *changes, (F.lit(held) - inserted_later).cast("long").alias("items_after"))
+    report = per_day.join(table.changes([r.load for r in days]), "load", "left").fillna(0, list(changes))
+    so_far = F.sum("inserted").over(Window.orderBy("load").rowsBetween(Window.unboundedPreceding, 0))
+    return report.select("load_date", "documents", *changes, (F.lit(held) + so_far).cast("long").alias("items_after"))
 
 
 def keyed_item_daily_loads(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
@@ -52,6 +52,23 @@ def same_attributes(left: str, right: str) -> Column:
     return F.array_sort(F.map_entries(left)) == F.array_sort(F.map_entries(right))
 
 
+def change_from(old: str) -> Column:
+    """What a write does to its item, with the item held before it in the struct column ``old``."""
+    same = same_attributes(f"{old}.attributes", "attributes")
+    return F.when(F.col(old).isNull(), "inserted").when(same, "unchanged").otherwise("replaced")
+
+
+def with_repeat_changes(writes: DataFrame) -> DataFrame:
+    """Add ``change`` to the writes of several loads, each compared with the one before it of the same ID.
+
+    Loads apply in the order of their names in ``load`` and write an ID once at
+    most. An ID's first write has no ``change``: that depends on the table.
+    """
+    last = F.lag(F.struct("attributes")).over(Window.partitionBy("item_id").orderBy("load"))
+    compared = writes.withColumn("_old", last)
+    return compared.withColumn("change", F.when(F.col("_old").isNotNull(), change_from("_old"))).drop("_old")
+
+
 def newest(rows: DataFrame, *columns: str) -> DataFrame:
     """Of each ID, the named columns of the row that the last load wrote."""
     last = rows.groupBy("item_id").agg(F.max_by(F.struct(*columns), "load").alias("_r"))
@@ -118,30 +135,44 @@ class ItemTable:
         """Every item as of the last complete load."""
         return newest(self._stored(self._parts), "attributes", "doc_id", "loaded_at")
 
-    def apply(self, writes: DataFrame, name: str, touched: dict[int, int] | list[int] | None = None) -> None:
+    def parts(self) -> dict[int, list[tuple[int, int]]]:
+        """The parts that make up the table now, as ``apply`` takes them."""
+        return {bucket: list(parts) for bucket, parts in self._parts.items()}
+
+    def apply(
+        self,
+        writes: DataFrame,
+        name: str,
+        touched: dict[int, int] | list[int] | None = None,
+        before: dict[int, list[tuple[int, int]]] | None = None,
+    ) -> None:
         """Replace whole items by ID with ``writes`` (at most one row per ID) as load ``name``.
 
         ``touched`` gives the buckets that ``writes`` falls into, with its rows
         in each, if the caller knows them. A load that is already complete isn't
         applied again.
+
+        Writes are compared with the stored items to tell what they change. Those
+        that come with a ``change`` keep it. For the others, ``before`` can name
+        older parts of the table that hold all their items.
         """
         if name in self.loads:
             return
         if not isinstance(touched, dict):
             touched = {r[0]: r[1] for r in writes.groupBy(self.bucket_of("item_id")).count().collect()}
         number = len(self.loads)
-        rows = writes.select(*ITEM_SCHEMA.fieldNames(), F.lit(name).alias("written_by"))
-        held = {b: self._parts[b] for b in touched if b in self._parts}
+        known = F.col("change") if "change" in writes.columns else F.lit(None).cast("string").alias("change")
+        rows = writes.select(*ITEM_SCHEMA.fieldNames(), F.lit(name).alias("written_by"), known)
+        before = self._parts if before is None else before
+        held = {b: before[b] for b in touched if b in before}
         if held:
             # only items that this load writes again have to move for the comparison
-            ids = bounded_broadcast(writes.select("item_id"), sum(touched.values()))
+            ids = bounded_broadcast(rows.where("change IS NULL").select("item_id"), sum(touched.values()))
             old = newest(self._stored(held).join(ids, "item_id", "left_semi"), "attributes")
             rows = rows.join(old.select("item_id", F.struct("attributes").alias("_old")), "item_id", "left")
-            same = same_attributes("_old.attributes", "attributes")
-            change = F.when(F.col("_old").isNull(), "inserted").when(same, "unchanged").otherwise("replaced")
-            rows = rows.withColumn("change", change).drop("_old")
+            rows = rows.withColumn("change", F.coalesce("change", change_from("_old"))).drop("_old")
         else:
-            rows = rows.withColumn("change", F.lit("inserted"))
+            rows = rows.fillna("inserted", ["change"])
         merged = {b: self._parts[b][-count:] for b in touched if (count := self._due(b)[0])}
         if merged:
             this = rows.withColumn("load", F.lit(f"{number:08d}_{name}"))

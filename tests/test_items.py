@@ -158,6 +158,26 @@ def test_daily_loads_report_changes_and_end_at_the_full_load(spark, scratch):
     assert lake.read(ITEM_QUARANTINE, QUARANTINE_SCHEMA).count() == 3
 
 
+def test_waiting_days_are_compared_without_reading_the_table_for_each(spark, scratch, monkeypatch):
+    read = []
+    stored = ItemTable._stored
+    monkeypatch.setattr(ItemTable, "_stored", lambda table, parts: read.append(parts) or stored(table, parts))
+
+    def day(n, **items):
+        return (n, T0 + dt.timedelta(days=n), "bulk-sync", json.dumps({k: item(ID=k, Name=v) for k, v in items.items()}))
+
+    def loaded(*days):
+        return {r.load_date.day: tuple(r)[2:] for r in load_items_daily(lake, docs(spark, days)).collect()}
+
+    lake = Lake(spark, scratch)
+    # inserted, replaced, unchanged, items_after
+    assert loaded(day(0, a="1", b="1"), day(1, a="1", b="2"), day(2, a="2", c="1")) == {1: (2, 0, 0, 2), 2: (0, 1, 1, 2), 3: (1, 1, 0, 3)}
+    assert not read
+    # days that come later start from the stored table
+    assert loaded(day(3, a="2", b="1", d="1"), day(4, a="1", b="1", c="1")) == {4: (1, 1, 1, 4), 5: (0, 1, 2, 4)}
+    assert {r.item_id: r.attributes["Name"] for r in ItemTable(lake).read().collect()} == {"a": "1", "b": "1", "c": "1", "d": "1"}
+
+
 def test_no_documents_give_an_empty_table(spark, scratch):
     lake = Lake(spark, scratch)
     assert load_items_daily(lake, docs(spark, [])).count() == 0
