@@ -8,6 +8,7 @@ twice while the handover is under way.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,9 +42,12 @@ def provisional_rows(trips: DataFrame) -> DataFrame:
     return T.with_trip_figures(valid)
 
 
-def loaded_months(lake: Lake) -> DataFrame:
-    """The months that have rows in bronze, each once."""
-    return lake.read(C.BRONZE, T.BRONZE_SCHEMA).select(C.PARTITION_COLUMN).distinct()
+def loaded_months(lake: Lake, among: Iterable[str] | None = None) -> DataFrame:
+    """The months that have rows in bronze, each once; with ``among`` only the partitions of those months are read."""
+    months = lake.read(C.BRONZE, T.BRONZE_SCHEMA).select(C.PARTITION_COLUMN)
+    if among is not None:
+        months = months.where(F.col(C.PARTITION_COLUMN).isin(list(among)))
+    return months.distinct()
 
 
 def publish_provisional(lake: Lake, stream: TripLake) -> DataFrame:
@@ -54,10 +58,10 @@ def publish_provisional(lake: Lake, stream: TripLake) -> DataFrame:
     now are emptied.
     """
     rows = provisional_rows(stored_trips(stream))
-    loaded = {r[0] for r in loaded_months(lake).collect()}
     published = {r.batch_month: r.stream_batch for r in lake.read(PUBLISHED, PUBLISHED_SCHEMA).collect()}
     newest = rows.groupBy(C.PARTITION_COLUMN).agg(F.max("batch_id").alias("stream_batch")).collect()  # one row per month
     newest = {r.batch_month: r.stream_batch for r in newest}
+    loaded = {r[0] for r in loaded_months(lake, newest.keys() | published.keys()).collect()}
     changed = [m for m, batch in newest.items() if m not in loaded and published.get(m, -1) < batch]
     handed_over = [m for m, batch in published.items() if m in loaded and batch >= 0]
     own = rows.where(F.col(C.PARTITION_COLUMN).isin(changed)).select(*PROVISIONAL_SCHEMA.fieldNames())

@@ -231,3 +231,19 @@ def test_each_trip_of_a_topic_in_part_files_is_scored_once(spark, scratch):
     rows = stream_jobs.stream_trip_scoring(spark, root).collect()
     assert sorted(r.trip_key for r in rows) == ["a", "b", "c"]
     assert all(0 <= r.predicted_tip_rate <= 100 for r in rows)
+
+
+def test_records_are_parsed_once_and_trips_stay_where_they_are_read(spark, scratch):
+    land(f"{scratch}/topic", "0.parquet", [message("a", 0, T0)])
+    plan = S.decode(spark.read.parquet(f"{scratch}/topic"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+
+    lake = S.TripLake(spark, f"{scratch}/lake")
+    S.trips_to_lake(S.message_stream(spark, f"{scratch}/topic"), lake)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to send around
+    try:
+        plan = S.stored_trips(lake)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
